@@ -170,7 +170,12 @@ def cascade_plan(configs: DataFrame, edges: DataFrame, start: dt.date, end: dt.d
     ranges = layered_ranges(nodes, flow, start, end)
     bad = e.where(F.col("status") == "error").select(F.col("child").alias("target")).distinct()
     below = reach(
-        bad, e.select("parent", "child"), ["target"], ["node"], ["parent"], ["child"]
+        bad.select("target", F.col("target").alias("node")),
+        e.select("parent", "child"),
+        ["target"],
+        ["node"],
+        ["parent"],
+        ["child"],
     ).select("node")
     blocked = bad.select(F.col("target").alias("node")).unionByName(below).distinct().withColumn("_blocked", F.lit(True))
     out = inc.select("node").join(ranges.select("node", "layer", "start", "end"), "node", "left").join(
