@@ -42,6 +42,8 @@ PAIRS = [
     (devices.rows_vs_days_frame_gap, devices.ROWS_VS_DAYS_FRAME_GAP_SQL),
     (devices.raw_events_validation, devices.RAW_EVENTS_VALIDATION_SQL),
     (devices.late_arrival_lag_profile, devices.LATE_ARRIVAL_LAG_PROFILE_SQL),
+    (devices.late_rows_by_ingest_day, devices.LATE_ROWS_BY_INGEST_DAY_SQL),
+    (devices.device_streak_lengths, devices.DEVICE_STREAK_LENGTHS_SQL),
 ]
 
 

@@ -188,6 +188,43 @@ FROM raw_events WHERE event_at IS NOT NULL GROUP BY 1
 """
 
 
+def late_rows_by_ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, the rows that landed for each earlier event day.
+
+    Sizes repair ranges: the rows that arrive on one day can change every
+    event day they name, and ``days_late`` shows how far back that goes.
+    """
+    return quality.late_rows_by_ingest_day(_events(spark, data_dir))
+
+
+LATE_ROWS_BY_INGEST_DAY_SQL = """
+SELECT CAST(ingested_at AS DATE) AS ingest_date, CAST(event_at AS DATE) AS activity_date,
+       CAST(CAST(ingested_at AS DATE) - CAST(event_at AS DATE) AS INTEGER) AS days_late,
+       count(*) AS late_rows
+FROM raw_events
+WHERE event_at IS NOT NULL AND CAST(ingested_at AS DATE) > CAST(event_at AS DATE)
+GROUP BY 1, 2
+"""
+
+
+def device_streak_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, each run of consecutive days with landed events and its length."""
+    events = landed_events(spark, data_dir).select("device_id", F.col("batch_date").alias("activity_date"))
+    return metrics.activity_streaks(events, ["device_id"])
+
+
+DEVICE_STREAK_LENGTHS_SQL = f"""
+WITH d AS (SELECT DISTINCT device_id, CAST(event_at AS DATE) AS activity_date FROM ({LANDED_EVENTS_SQL}) e),
+r AS (SELECT device_id, activity_date,
+             activity_date - CAST(row_number() OVER (PARTITION BY device_id ORDER BY activity_date) AS INTEGER)
+               AS run_key
+      FROM d)
+SELECT device_id, min(activity_date) AS streak_start, max(activity_date) AS streak_end,
+       CAST(max(activity_date) - min(activity_date) + 1 AS INTEGER) AS streak_days
+FROM r GROUP BY device_id, run_key
+"""
+
+
 def approx_trailing_7d_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct devices active over each day and the six before."""
     events = landed_events(spark, data_dir).select(

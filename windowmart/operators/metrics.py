@@ -155,3 +155,35 @@ def fanned_trailing_sum(
         cols.append(count_as)
     cols.append(out)
     return result.select(*cols)
+
+
+def activity_streaks(
+    df: DataFrame,
+    keys: Sequence[str],
+    day: str = DAY,
+) -> DataFrame:
+    """Runs of consecutive calendar days on which a key has rows.
+
+    Rows are first reduced to one per key and day, so a window partition
+    holds at most one row per calendar day of one key however many raw rows
+    that key carries. Within a key, a day minus its rank among the key's
+    days is constant along a run of consecutive days; grouping on that
+    difference yields each run with its first day, last day and length.
+    """
+    active = df.where(F.col(day).isNotNull()).select(*keys, day).distinct()
+    w = Window.partitionBy(*keys).orderBy(day)
+    islands = active.select(
+        *keys,
+        day,
+        F.date_sub(F.col(day), F.row_number().over(w)).alias("_run"),
+    )
+    return (
+        islands.groupBy(*keys, "_run")
+        .agg(F.min(day).alias("streak_start"), F.max(day).alias("streak_end"))
+        .select(
+            *keys,
+            "streak_start",
+            "streak_end",
+            (F.datediff("streak_end", "streak_start") + 1).alias("streak_days"),
+        )
+    )

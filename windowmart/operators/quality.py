@@ -100,3 +100,26 @@ def arrival_lag_profile(raw: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def late_rows_by_ingest_day(raw: DataFrame) -> DataFrame:
+    """Per arrival day and earlier event day: how many rows landed late.
+
+    A row is late when it arrived on a calendar day after the day of its
+    event time. ``days_late`` is the distance between the two days, so the
+    widest value per arrival day is how far back a repair of that day's
+    arrivals must reach. One grouped aggregate with map-side combine.
+    """
+    event_day = F.to_date("event_at")
+    ingest_day = F.to_date("ingested_at")
+    return (
+        raw.where(F.col("event_at").isNotNull() & (ingest_day > event_day))
+        .groupBy(ingest_day.alias("ingest_date"), event_day.alias("activity_date"))
+        .agg(F.count(F.lit(1)).alias("late_rows"))
+        .select(
+            "ingest_date",
+            "activity_date",
+            F.datediff("ingest_date", "activity_date").alias("days_late"),
+            "late_rows",
+        )
+    )
