@@ -120,9 +120,7 @@ class Warehouse:
                 F.collect_set(F.col(day)).alias("days"),
             )
         )
-        with session_conf(
-            self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-        ):
+        with session_conf(self.spark, _DAY_WRITE_CONF):
             out.write.insertInto(self.name(table), overwrite=True)
         metrics = observation.get
         written = tuple(sorted(metrics.get("days") or ()))
@@ -144,6 +142,19 @@ class Warehouse:
         return self.read(table).where((F.col(day) >= F.lit(start)) & (F.col(day) < F.lit(end)))
 
 
+# Settings for a day-partition rewrite. Dynamic overwrite replaces only the
+# days present in the output. The rebalance by day sends each day to one
+# writer (AQE splits a day only when it is skewed), so the number of files
+# does not grow with the number of write tasks; merging small shuffle
+# partitions down to 1 MB would only serialise the per-file cost of many
+# small days into one task. Large writes are unaffected: their partitions
+# are sized by the advisory partition size.
+_DAY_WRITE_CONF = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
+
 def _scattered(days: list[dt.date]) -> bool:
     return (days[-1] - days[0]).days + 1 != len(days)
 
