@@ -2,9 +2,22 @@
 
 Lineage graphs are tables of edges, so every traversal here is a loop of
 joins on the driver whose rounds equal the depth of the graph, never a
-collect of the graph. Each round's result is checkpointed into the
-session's shared checkpoint folder to cut the growing lineage; visited
-rows are anti-joined away, so cycles end the loop instead of extending it.
+collect of the graph. Each round's result is written as Parquet into the
+session's shared work folder and read back, which cuts the growing
+lineage; visited rows are anti-joined away, so cycles end the loop instead
+of extending it.
+
+Writing files rather than checkpointing keeps real size statistics on
+every round's result: a checkpointed DataFrame reports no size, so the
+planner treats it as huge, plans shuffles for joins of a few hundred rows
+and injects runtime Bloom filters sized for millions of rows into every
+task. With file sizes known, small rounds get size-checked broadcast
+joins and large ones keep sort-merge joins.
+
+The rows found in a round are written every round. The accumulated set
+(visited nodes, finished layers) is a union of those written pieces, so
+its plan only widens by one scan per round; it is itself rewritten every
+``COMPACT_EVERY`` rounds to keep that union short.
 """
 
 from __future__ import annotations
@@ -14,12 +27,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowmart.session import work_root
+from windowmart.session import fresh_name, work_root
+
+COMPACT_EVERY = 8
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as Parquet in the shared work folder and read it back."""
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/graph/{fresh_name('round')}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -52,24 +70,32 @@ def reach(
     group, node = list(group), list(node)
     keys = group + node
     visited = _cut(seeds.select(*keys).distinct().withColumn("depth", F.lit(0)))
-    frontier = visited.select(*keys)
+    frontier = visited
     renamed = edges.select(
         *[F.col(s).alias(f"_src{i}") for i, s in enumerate(src)],
         *[F.col(d).alias(n) for d, n in zip(dst, node)],
     ).distinct()
-    depth = 0
+    rounds = 0
     while True:
-        depth += 1
+        rounds += 1
         if expandable is not None:
             frontier = frontier.where(expandable)
-        f = frontier.select(*group, *[F.col(n).alias(f"_src{i}") for i, n in enumerate(node)])
+        f = frontier.select(
+            *group, *[F.col(n).alias(f"_src{i}") for i, n in enumerate(node)], F.col("depth").alias("_d")
+        )
         cond = [f[f"_src{i}"].eqNullSafe(renamed[f"_src{i}"]) for i in range(len(node))]
-        step = f.join(renamed, cond).select(*[f[g] for g in group], *[renamed[n] for n in node]).distinct()
-        fresh = step.join(visited, _null_safe(step, visited, keys), "left_anti")
-        fresh = _cut(fresh)
+        # The depth comes from the frontier rows, not from a literal of the
+        # round number, so every round runs the same plan and reuses its
+        # generated code.
+        step = f.join(renamed, cond).select(
+            *[f[g] for g in group], *[renamed[n] for n in node], (f["_d"] + 1).alias("depth")
+        ).distinct()
+        fresh = _cut(step.join(visited, _null_safe(step, visited, keys), "left_anti"))
         if fresh.isEmpty():
             break
-        visited = _cut(visited.unionByName(fresh.withColumn("depth", F.lit(depth))))
+        visited = visited.unionByName(fresh)
+        if rounds % COMPACT_EVERY == 0:
+            visited = _cut(visited)
         frontier = fresh
     return visited.where(F.col("depth") > 0)
 
@@ -133,9 +159,14 @@ def layered_ranges(
         ready = remaining.where(F.col("left") == 0).select("g", F.col("node").alias("dst"))
         remaining = remaining.where(F.col("left") > 0)
         incoming = edges.join(ready, ["g", "dst"]).join(
-            done.select("g", F.col("node").alias("src"), "start", "end"), ["g", "src"]
+            done.select("g", F.col("node").alias("src"), F.col("layer").alias("src_layer"), "start", "end"),
+            ["g", "src"],
         )
+        # A node is ready in the round after its last parent, so its layer
+        # is one more than its parents' largest; taking it from the rows
+        # keeps the round number out of the plan and its generated code.
         proposed = incoming.groupBy("g", F.col("dst").alias("node")).agg(
+            (F.max("src_layer") + 1).alias("layer"),
             F.min(F.date_sub("start", F.coalesce("lb", F.lit(0)))).alias("s"),
             F.max(F.date_add("end", F.coalesce("la", F.lit(0)))).alias("e"),
         )
@@ -143,7 +174,7 @@ def layered_ranges(
             proposed.join(nodes, key).select(
                 "g",
                 "node",
-                F.lit(layer + 1).alias("layer"),
+                F.col("layer").cast("int").alias("layer"),
                 F.when(F.col("begin").isNotNull() & (F.col("s") < F.col("begin")), F.col("begin"))
                 .otherwise(F.col("s"))
                 .alias("start"),
@@ -153,7 +184,9 @@ def layered_ranges(
         if fresh.isEmpty():
             break
         layer += 1
-        done = _cut(done.unionByName(fresh))
+        done = done.unionByName(fresh)
+        if layer % COMPACT_EVERY == 0:
+            done = _cut(done)
         frontier = fresh
     return done
 
