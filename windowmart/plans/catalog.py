@@ -119,13 +119,19 @@ def lineage(configs: DataFrame, edges: DataFrame, targets: DataFrame) -> DataFra
     traversed and listed with a null kind.
     """
     e = edges.select("parent", "child").distinct()
-    seeds = targets.select("target", F.col("target").alias("node"))
-    down = reach(seeds, e, ["target"], ["node"], ["parent"], ["child"]).withColumn("direction", F.lit("downstream"))
-    up = reach(seeds, e, ["target"], ["node"], ["child"], ["parent"]).withColumn("direction", F.lit("upstream"))
+    # Both directions walk in one traversal: the direction is part of the
+    # node key, and each edge appears once per direction, so the rounds
+    # are the deeper of the two walks rather than their sum.
+    both = e.select(F.lit("downstream").alias("direction"), F.col("parent").alias("src"), F.col("child").alias("dst"))
+    both = both.unionByName(
+        e.select(F.lit("upstream").alias("direction"), F.col("child").alias("src"), F.col("parent").alias("dst"))
+    )
+    directions = F.explode(F.array(F.lit("downstream"), F.lit("upstream"))).alias("direction")
+    seeds = targets.select("target", directions, F.col("target").alias("node"))
+    found = reach(seeds, both, ["target"], ["direction", "node"], ["direction", "src"], ["direction", "dst"])
     kinds = configs.select("node", "kind")
     return (
-        up.unionByName(down)
-        .join(kinds, "node", "left")
+        found.join(kinds, "node", "left")
         .select("target", "node", "direction", F.col("depth").cast("int"), "kind")
     )
 
