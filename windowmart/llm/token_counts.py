@@ -8,16 +8,22 @@ white space. A cut chunk only disturbs the tokens near its edge, so behind
 such a run the later chunk encodes the text as the whole text would be. When
 an overlap holds no such run it is doubled and the chunks are encoded again,
 up to the whole rest of the text.
+
+Where white space always parts tokens, every space is such a boundary by
+itself. Each distinct stretch between spaces is then encoded once, and a
+short text is the sum of its stretches.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from windowmart.llm.arrow import map_batches, texts
+from windowmart.llm.arrow import map_batches, raw_texts
 
 AGREE = 8
 
@@ -33,6 +39,58 @@ def _tokenizer(vocabulary: str):
     return tokenizer
 
 
+def space_parts_tokens(tokenizer) -> bool:
+    """Whether texts joined by ASCII white space always have the tokens of each.
+
+    Pre-tokenizers tell characters apart by class, so one of each class on
+    either side of each kind of space shows it. Special tokens must neither
+    hold nor swallow space.
+    """
+    sides = ["a", "Z", "é", "ß", "7", "٣", "東", "'", "'s", ".", "-", "\u0301", "\u00a0", "\U0001f600", "a1.", "<|"]
+
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    special = json.loads(tokenizer.to_str())["added_tokens"]
+    if any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in special):
+        return False
+    sides += [t["content"] for t in special[:4]]
+    alone = {x: ids(x) for x in sides}
+    return all(
+        ids(f"{x}{space}{y}") == alone[x] + alone[y] for x in sides for y in sides for space in (" ", "\n", "\t\r", "\x0b", "\x0c ")
+    )
+
+
+class StretchCounts(dict):
+    """A bounded memo from a stretch without white space to its number of tokens."""
+
+    def __init__(self, tokenizer, limit: int = 600_000):
+        super().__init__()
+        self.tokenizer, self.limit = tokenizer, limit
+
+    def totals(self, rows: list[bytes]) -> list[int]:
+        if len(self) > self.limit:
+            self.clear()
+        split = [t.split() for t in rows]
+        new = list(set().union(*split) - self.keys())
+        for k in range(0, len(new), 20_000):
+            part = new[k : k + 20_000]
+            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            self.update(zip(part, map(len, encoded), strict=True))
+        return [sum(map(self.__getitem__, words)) for words in split]
+
+
+class WholeCounts:
+    """Counts of whole texts, for tokenizers that look across white space."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def totals(self, rows: list[bytes]) -> list[int]:
+        encoded = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in rows], add_special_tokens=False)
+        return list(map(len, encoded))
+
+
 Tokens = list[tuple[int, int, int]]
 
 
@@ -101,26 +159,22 @@ def count_tokens(
 
     def transform(batch: pa.RecordBatch):
         if not loaded:
-            loaded.append(_tokenizer(vocabulary))
-        tokenizer = loaded[0]
-        rows = texts(batch.column(1))
-        # Copies of a text within a batch are encoded once.
-        short = list(dict.fromkeys(t for t in rows if len(t) <= chunk_chars))
-        counts: dict[str, int] = {}
+            tokenizer = _tokenizer(vocabulary)
+            loaded.extend((tokenizer, (StretchCounts if space_parts_tokens(tokenizer) else WholeCounts)(tokenizer)))
+        tokenizer, counts = loaded
+        rows = raw_texts(batch.column(1))
+        n = np.zeros(len(rows), np.int64)
+        short = [k for k, t in enumerate(rows) if len(t) <= chunk_chars]
         for k in range(0, len(short), 256):
-            part = short[k : k + 256]
-            encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            counts.update(zip(part, map(len, encoded), strict=True))
-        n = [
-            counts[t] if len(t) <= chunk_chars else count_long_text(tokenizer, t, chunk_chars, overlap_chars)
-            for t in rows
-        ]
+            n[short[k : k + 256]] = counts.totals([rows[r] for r in short[k : k + 256]])
+        for k in set(range(len(rows))).difference(short):
+            n[k] = count_long_text(tokenizer, rows[k].decode("utf-8", "replace"), chunk_chars, overlap_chars)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
-                pa.array([len(t.encode()) for t in rows], pa.int64()),
-                pa.array(n, pa.int64()),
-                pa.array([x > limit for x in n], pa.bool_()),
+                pa.array([len(t) for t in rows], pa.int64()),
+                pa.array(n),
+                pa.array(n > limit),
             ],
             ["doc_id", "n_bytes", "n_tokens", "over_limit"],
         )
