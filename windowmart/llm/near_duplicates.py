@@ -4,15 +4,15 @@ Each document is the set of its shingles (runs of ``SHINGLE`` words). The join
 grows independent trees. In each, documents descend by minwise-selected
 shingles, so two documents share a node with a probability that is their
 similarity, once per level. Nodes with few documents are compared
-exhaustively; large ones branch again by further shingles.
+exhaustively; large ones branch again, by twice as many shingles each time.
 
 Three things keep large groups of copies cheap without losing a link:
 
 * texts with equal sets form one class, and only its first document joins;
-* before nodes are compared, each document is checked against the first
-  document of its nodes, which links most of a group in one pass;
-* documents that are already connected need no comparison, so a node whose
-  documents all belong to one component is finished, whatever its size.
+* in a large node each document is checked against a leader, one of the
+  node's largest component, which links most of a group in one pass;
+* documents that are already connected need no comparison. A node's size is
+  the number of its pairs that are not, and without such it is finished.
 
 Every link is confirmed on the full sets.
 """
@@ -116,14 +116,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 
 
 def _descend(docs: DataFrame, level: int) -> DataFrame:
-    """Send each document on by the shingle that its node's next order selects.
+    """Send each document on by the shingles that its node's next orders select.
 
-    ``docs`` has ``doc_id, sketch, tree, node``. Within a tree every level
-    uses another order.
+    ``docs`` has ``doc_id, sketch, tree, node``. A level selects twice as many
+    shingles as the one before it, each by another order.
     """
-    place = F.pmod(F.col("tree") + F.lit(level * 11), F.lit(SKETCH))
-    chosen = F.substring(F.col("sketch"), place * 4 + 1, F.lit(4))
-    return docs.select("doc_id", "tree", F.xxhash64("tree", "node", chosen).alias("node"))
+    first = F.col("tree") * 5 + F.lit(2**level - 1)
+    chosen = [F.substring("sketch", F.pmod(first + k, F.lit(SKETCH)) * 4 + 1, F.lit(4)) for k in range(2**level)]
+    return docs.select("doc_id", "tree", F.xxhash64("tree", "node", *chosen).alias("node"))
 
 
 def _grouped(nodes: DataFrame, group: DataFrame | None) -> DataFrame:
@@ -137,18 +137,31 @@ def _grouped(nodes: DataFrame, group: DataFrame | None) -> DataFrame:
 
 
 def _open(nodes: DataFrame) -> DataFrame:
-    """Nodes that hold documents of several components, with their size and first document."""
-    sizes = nodes.groupBy("tree", "node").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.min("doc_id").alias("first"),
-        F.min("grp").alias("lo"),
-        F.max("grp").alias("hi"),
+    """Nodes that hold documents of several components.
+
+    Adds ``pairs``, the number of pairs not connected yet, and the node's
+    largest component as ``top`` with one of its documents as ``leader``.
+    """
+    order = F.xxhash64("doc_id")
+    parts = nodes.groupBy("tree", "node", "grp").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(order, "doc_id")).alias("one"))
+    largest = F.max(F.struct("n", "one", "grp"))
+    sizes = parts.groupBy("tree", "node").agg(
+        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), largest.alias("largest")
+    )
+    sizes = sizes.where("pairs > 0").select(
+        "tree", "node", "pairs", F.col("largest.one.doc_id").alias("leader"), F.col("largest.grp").alias("top")
     )
-    return stored(nodes.join(sizes.where("lo != hi").drop("lo", "hi"), ["tree", "node"]), "nodes")
+    return stored(nodes.join(sizes, ["tree", "node"]), "nodes")
+
+
+def _led(nodes: DataFrame) -> DataFrame:
+    """Each document with the leader of its node, unless they are connected."""
+    pairs = nodes.where("grp != top")
+    return pairs.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
 
 
 def _within(nodes: DataFrame) -> DataFrame:
-    """All pairs of a small node that are not connected yet."""
+    """All pairs of a node that are not connected yet."""
     a = nodes.select("tree", "node", F.col("doc_id").alias("a"), F.col("grp").alias("grp_a"))
     b = nodes.select("tree", "node", F.col("doc_id").alias("b"), F.col("grp").alias("grp_b"))
     return a.join(b, ["tree", "node"]).where("a < b and grp_a != grp_b").select("a", "b")
@@ -159,7 +172,7 @@ def near_duplicates(
     percent: int = 80,
     shingle_words: int = 5,
     trees: int = 12,
-    node_size: int = 24,
+    node_pairs: int = 300,
 ) -> DataFrame:
     """Group documents that similar texts connect.
 
@@ -204,15 +217,16 @@ def near_duplicates(
         group = components(links)
 
     nodes = _descend(roots, 0)
-    for level in range(1, SKETCH):
+    compare(_led(_open(_grouped(nodes, None))))
+    for level in range(1, SKETCH.bit_length()):
         nodes = _open(_grouped(nodes, group))
         if nodes.isEmpty():
             break
-        compare(nodes.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-        small = nodes.where(F.col("size") <= node_size)
-        compare(_within(_grouped(small, group)))
-        large = nodes.where(F.col("size") > node_size).select("doc_id", "tree", "node")
-        nodes = _descend(large.join(sketches, "doc_id"), level)
+        # Deeper nodes are fewer and their pairs likelier, so they may be larger.
+        few = F.col("pairs") <= node_pairs * 4 ** (level - 1)
+        small, large = nodes.where(few), nodes.where(~few)
+        compare(_within(small).unionByName(_led(large)))
+        nodes = _descend(large.select("doc_id", "tree", "node").join(sketches, "doc_id"), level)
 
     labels = classes.select("set_key", "doc_id")
     if group is not None:
