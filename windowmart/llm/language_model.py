@@ -15,30 +15,30 @@ shards sent and answers each with the totals of what it asked for.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowmart.llm.arrow import hashed_words, map_batches, mixed, raw_texts, spaced_words, stored
+from windowmart.llm.arrow import from_planes, hashed_words, map_batches, mixed, planes, raw_texts, spaced_words, stored
 
 END = b"\n"  # No word contains white space.
 UNIGRAM, BIGRAM = 0, 1
 SHARD_BYTES = 8_000_000
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 2_000_000
 # Steps of the logarithmic scale on which the chances of deleted tokens are gathered.
 STEPS = 8
+NEVER = -(2**20)
 
 
-@dataclass
-class Mixture:
-    """Totals of the training tokens, and the bigram's weight for each context bucket."""
+def _squeezed(codes: np.ndarray) -> bytes:
+    """Sorted codes as the small steps between them."""
+    return planes(np.diff(codes, prepend=np.uint64(0)))
 
-    tokens: int
-    distinct: int
-    weights: np.ndarray
+
+def _codes(data: bytes) -> np.ndarray:
+    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def _packed(docs: DataFrame) -> DataFrame:
             "doc_ids": ids,
             "held_out": held,
             "sizes": size.tolist(),
-            "vocabulary": vocabulary.tobytes(),
-            "tokens": tokens.astype(np.uint32).tobytes(),
+            "vocabulary": _squeezed(vocabulary),
+            "tokens": planes(tokens.astype(np.uint32)),
             "n_train": int(size[~np.array(held)].sum()),
         }
 
@@ -91,8 +91,8 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A shard's words, tokens, codes of their bigrams, document sizes, and which tokens are for training."""
-    vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-    tokens = np.frombuffer(row["tokens"], np.uint32)
+    vocabulary = _codes(row["vocabulary"])
+    tokens = from_planes(row["tokens"], np.uint32)
     size = np.array(row["sizes"], np.int64)
     # The context of a document's first token is the end of another document.
     own = vocabulary[tokens]
@@ -123,8 +123,8 @@ def _requests(shards: DataFrame, buckets: int) -> DataFrame:
                         pa.array(part[first].astype(np.int64)),
                         pa.array(np.full(len(first), kind, np.int32)),
                         pa.array(np.full(len(first), row["shard"], np.int64)),
-                        pa.array([codes[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
-                        pa.array([count[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
+                        pa.array([_squeezed(codes[a:b]) for a, b in zip(first, last, strict=True)], pa.binary()),
+                        pa.array([planes(count[a:b]) for a, b in zip(first, last, strict=True)], pa.binary()),
                     ],
                     ["bucket", "kind", "shard", "codes", "counts"],
                 )
@@ -136,8 +136,8 @@ def _totals(requests: DataFrame) -> DataFrame:
     """Answer each request with the counts over all shards; ``distinct`` tells how many n-grams a bucket has seen."""
 
     def answer(table: pa.Table) -> pa.Table:
-        codes = [np.frombuffer(v, np.uint64) for v in table["codes"].to_pylist()]
-        counts = [np.frombuffer(v, np.uint32) for v in table["counts"].to_pylist()]
+        codes = [_codes(v) for v in table["codes"].to_pylist()]
+        counts = [from_planes(v, np.uint32) for v in table["counts"].to_pylist()]
         once, place = np.unique(np.concatenate(codes), return_inverse=True)
         total = np.bincount(place, np.concatenate(counts), len(once)).astype(np.int64)
         ends = np.cumsum([len(c) for c in codes])[:-1]
@@ -149,7 +149,7 @@ def _totals(requests: DataFrame) -> DataFrame:
                 "shard": table["shard"],
                 "kind": table["kind"],
                 "bucket": table["bucket"],
-                "totals": pa.array([v.tobytes() for v in np.split(narrow[place], ends)], pa.binary()),
+                "totals": pa.array([planes(v) for v in np.split(narrow[place], ends)], pa.binary()),
                 "distinct": distinct,
             }
         )
@@ -159,49 +159,74 @@ def _totals(requests: DataFrame) -> DataFrame:
     )
 
 
-def _counted(shard: pa.Table, answers: pa.Table) -> tuple:
-    """For every token of a shard: counts of its bigram, its context and itself; then sizes and training marks."""
-    row = shard.to_pylist()[0]
-    _, tokens, pairs, size, train = _read(row)
-    kinds, buckets, totals = (answers[c].to_pylist() for c in ("kind", "bucket", "totals"))
-    order = sorted(range(len(kinds)), key=lambda k: (kinds[k], buckets[k]))
-    of = [np.frombuffer(b"".join(totals[k] for k in order if kinds[k] == kind), np.uint32) for kind in (UNIGRAM, BIGRAM)]
-    own = of[UNIGRAM][tokens].astype(float)
-    pair = of[BIGRAM][np.unique(pairs, return_inverse=True)[1]].astype(float)
-    return row, pair, np.roll(own, 1), own, size, train
-
-
 def _context(count: np.ndarray) -> np.ndarray:
     """Bucket of a context by the logarithm of its count."""
     return np.log2(np.maximum(count, 1)).astype(np.int64)
 
 
-def _learn_weights(shards: DataFrame, answers: DataFrame, tokens: int, distinct: int, rounds: int = 200) -> Mixture:
-    """Gather how the training tokens would be predicted without themselves, and fit the weights."""
+def _deleted(pair: np.ndarray, context: np.ndarray, own: np.ndarray, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """How the given training tokens would be predicted by the counts of all others.
+
+    Returns distinct pairs of context bucket and step, and how often each
+    occurs. The step is the logarithm of the bigram's probability over that
+    of the token alone.
+    """
+    use = context > 1
+    pair, context, own = pair[use].astype(float), context[use].astype(float), own[use]
+    chance = (pair - 1) / (context - 1) / (own / (tokens + distinct))
+    step = np.where(chance > 0, np.rint(STEPS * np.log2(np.maximum(chance, 1e-300))), NEVER).astype(np.int64)
+    return np.unique(np.stack([_context(context), step]), axis=1, return_counts=True)
+
+
+def _counted(shards: DataFrame, answers: DataFrame, tokens: int, distinct: int) -> DataFrame:
+    """Bring each shard its answers: the counts of every token and its bigram, and the deleted predictions."""
+
+    def join(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        row = shard.to_pylist()[0]
+        _, place, pairs, _, train = _read(row)
+        kinds, buckets = answers["kind"].to_pylist(), answers["bucket"].to_pylist()
+        totals: tuple[list, list] = ([], [])
+        for k in sorted(range(len(kinds)), key=buckets.__getitem__):
+            totals[kinds[k]].append(from_planes(answers["totals"][k].as_py(), np.uint32))
+        own = np.concatenate(totals[UNIGRAM])[place]
+        pair = np.concatenate(totals[BIGRAM])[np.unique(pairs, return_inverse=True)[1]]
+        found, n = _deleted(pair[train], np.roll(own, 1)[train], own[train], tokens, distinct)
+        return pa.Table.from_pylist(
+            [
+                {k: row[k] for k in ("doc_ids", "held_out", "sizes")}
+                | {"own": planes(own), "pair": planes(pair)}
+                | {"contexts": found[0].tolist(), "steps": found[1].tolist(), "n": n.tolist()}
+            ],
+            pa.schema(
+                [("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64()))]
+                + [("own", pa.binary()), ("pair", pa.binary())]
+                + [(k, pa.list_(pa.int64())) for k in ("contexts", "steps", "n")]
+            ),
+        )
+
+    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(
+        join,
+        "doc_ids array<bigint>, held_out array<boolean>, sizes array<bigint>, own binary, pair binary, "
+        "contexts array<bigint>, steps array<bigint>, n array<bigint>",
+    )
 
-    def gather(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        _, pair, context, own, _, train = _counted(shard, answers)
-        use = train & (context > 1)
-        alone = own[use] / (tokens + distinct)
-        chance = (pair[use] - 1) / (context[use] - 1) / alone
-        step = np.where(chance > 0, np.rint(STEPS * np.log2(np.maximum(chance, 1e-300))), -(2.0**20)).astype(np.int64)
-        found, n = np.unique(np.stack([_context(context[use]), step]), axis=1, return_counts=True)
-        return pa.table({"context": found[0], "step": found[1], "n": n.astype(np.int64)})
 
-    seen = shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(gather, "context bigint, step bigint, n bigint")
+def _fit_weights(counted: DataFrame, rounds: int = 200) -> np.ndarray:
+    """Expectation-maximisation of each context bucket's weight over the deleted predictions."""
+    rows = counted.select(F.explode(F.arrays_zip("contexts", "steps", "n")).alias("r")).select("r.*")
     # A few hundred steps for each of at most 33 contexts.
-    table = seen.groupBy("context", "step").agg(F.sum("n").alias("n")).collect()
+    table = rows.groupBy("contexts", "steps").agg(F.sum("n").alias("n")).collect()
     weights = np.zeros(64)
-    for k in {r["context"] for r in table}:
-        own = [r for r in table if r["context"] == k]
+    for k in {r["contexts"] for r in table}:
+        own = [r for r in table if r["contexts"] == k]
         n = np.array([r["n"] for r in own], float)
-        chance = np.array([2.0 ** (r["step"] / STEPS) if r["step"] > -(2**20) else 0.0 for r in own])
+        chance = np.array([2.0 ** (r["steps"] / STEPS) if r["steps"] > NEVER else 0.0 for r in own])
         w = 0.5
         for _ in range(rounds):
             w = float(np.sum(n * w * chance / (w * chance + 1 - w)) / n.sum())
             w = min(max(w, 1e-6), 1 - 1e-6)
         weights[k] = w
-    return Mixture(tokens, distinct, weights)
+    return weights
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -226,33 +251,34 @@ def score_texts(docs: DataFrame) -> DataFrame:
     every = shards.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
     answers = stored(_totals(_requests(shards, every // BUCKET_TOKENS + 1)), "totals")
     distinct = answers.where(F.col("kind") == UNIGRAM).agg(F.sum("distinct")).first()[0] or 0
-    answers = answers.drop("distinct")
-    model = _learn_weights(shards, answers, tokens, distinct)
-
-    def score(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        row, pair, context, own, size, _ = _counted(shard, answers)
-        first = np.cumsum(size) - size
-        alone = (own + 1) / (model.tokens + model.distinct + 1)
-        weight = np.where(context > 0, model.weights[_context(context)], 0)
-        both = weight * pair / np.maximum(context, 1) + (1 - weight) * alone
-        return pa.table(
-            {
-                "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                "held_out": pa.array(row["held_out"], pa.bool_()),
-                "n_tokens": size,
-                "n_known": np.add.reduceat((own > 0).astype(np.int64), first),
-                "train_tokens": np.full(len(size), model.tokens, np.int64),
-                "base_score": np.add.reduceat(np.log10(alone), first),
-                "score": np.add.reduceat(np.log10(both), first),
-            }
-        )
+    counted = stored(_counted(shards, answers.drop("distinct"), tokens, distinct), "counted")
+    weights = _fit_weights(counted)
+
+    def score(batch: pa.RecordBatch):
+        for row in batch.to_pylist():
+            own, pair = (from_planes(row[k], np.uint32).astype(float) for k in ("own", "pair"))
+            # Each document follows the end of another one.
+            context = np.roll(own, 1)
+            size = np.array(row["sizes"], np.int64)
+            first = np.cumsum(size) - size
+            alone = (own + 1) / (tokens + distinct + 1)
+            weight = np.where(context > 0, weights[_context(context)], 0)
+            both = weight * pair / np.maximum(context, 1) + (1 - weight) * alone
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(row["doc_ids"], pa.int64()),
+                    pa.array(row["held_out"], pa.bool_()),
+                    pa.array(size),
+                    pa.array(np.add.reduceat((own > 0).astype(np.int64), first)),
+                    pa.array(np.full(len(size), tokens, np.int64)),
+                    pa.array(np.add.reduceat(np.log10(alone), first)),
+                    pa.array(np.add.reduceat(np.log10(both), first)),
+                ],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
-    return (
-        shards.groupBy("shard")
-        .cogroup(answers.groupBy("shard"))
-        .applyInArrow(
-            score,
-            "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-            "base_score double, score double",
-        )
+    return map_batches(
+        counted.select("doc_ids", "held_out", "sizes", "own", "pair"),
+        score,
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
