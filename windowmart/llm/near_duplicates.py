@@ -4,13 +4,13 @@ Each document is the set of its shingles (runs of ``SHINGLE`` words). The join
 grows independent trees. In each, documents descend by minwise-selected
 shingles, so two documents share a node with a probability that is their
 similarity, once per level. Nodes with few documents are compared
-exhaustively; large ones branch again, by twice as many shingles each time.
+exhaustively; large ones branch again, by four times as many shingles.
 
 Three things keep large groups of copies cheap without losing a link:
 
 * texts with equal sets form one class, and only its first document joins;
-* in a large node each document is checked against a leader, one of the
-  node's largest component, which links most of a group in one pass;
+* in a large node each document is checked against a leader, a document that
+  resembles most of them, which links most of a group in one pass;
 * documents that are already connected need no comparison. A node's size is
   the number of its pairs that are not, and without such it is finished.
 
@@ -30,6 +30,8 @@ from windowmart.llm.components import components
 
 SHINGLE = 3
 SKETCH = 64
+# The fourth level would select more shingles than there are orders.
+LEVELS = 3
 _rng = np.random.default_rng(20_240_601)
 _FACTORS = _rng.integers(1, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -76,8 +78,8 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 def _alike(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Drop pairs whose sketches agree in far fewer places than linked sets would."""
-    # Five standard deviations below the expected number of agreements.
-    least = SKETCH * threshold - 5 * (SKETCH * threshold * (1 - threshold)) ** 0.5
+    # Four standard deviations below the expected number of agreements.
+    least = SKETCH * threshold - 4 * (SKETCH * threshold * (1 - threshold)) ** 0.5
 
     def transform(batch: pa.RecordBatch):
         left, right = (
@@ -118,11 +120,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 def _descend(docs: DataFrame, level: int) -> DataFrame:
     """Send each document on by the shingles that its node's next orders select.
 
-    ``docs`` has ``doc_id, sketch, tree, node``. A level selects twice as many
-    shingles as the one before it, each by another order.
+    ``docs`` has ``doc_id, sketch, tree, node``. A level selects four times as
+    many shingles as the one before it, each by another order.
     """
-    first = F.col("tree") * 5 + F.lit(2**level - 1)
-    chosen = [F.substring("sketch", F.pmod(first + k, F.lit(SKETCH)) * 4 + 1, F.lit(4)) for k in range(2**level)]
+    first = F.col("tree") * 5 + F.lit((4**level - 1) // 3)
+    chosen = [F.substring("sketch", F.pmod(first + k, F.lit(SKETCH)) * 4 + 1, F.lit(4)) for k in range(4**level)]
     return docs.select("doc_id", "tree", F.xxhash64("tree", "node", *chosen).alias("node"))
 
 
@@ -136,22 +138,29 @@ def _grouped(nodes: DataFrame, group: DataFrame | None) -> DataFrame:
     )
 
 
-def _open(nodes: DataFrame) -> DataFrame:
+def _open(nodes: DataFrame, level: int) -> DataFrame:
     """Nodes that hold documents of several components.
 
-    Adds ``pairs``, the number of pairs not connected yet, and the node's
-    largest component as ``top`` with one of its documents as ``leader``.
+    Adds ``pairs``, the number of pairs not connected yet, and a ``leader``
+    with its component ``top``. A leader is a central document, one whose nodes
+    in all trees are large: it resembles most of a group. The first
+    leaders are the same in every tree; later ones vary.
     """
-    order = F.xxhash64("doc_id")
-    parts = nodes.groupBy("tree", "node", "grp").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(order, "doc_id")).alias("one"))
-    largest = F.max(F.struct("n", "one", "grp"))
-    sizes = parts.groupBy("tree", "node").agg(
-        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), largest.alias("largest")
+    key = ["tree", "node"]
+    sizes = nodes.groupBy(*key).agg(F.count(F.lit(1)).alias("size"))
+    central = nodes.join(sizes, key).groupBy("doc_id").agg(F.floor(8 * F.log2(F.sum("size"))).alias("central"))
+    order = F.xxhash64("doc_id", F.lit(level), *(["tree"] if level else []))
+    parts = nodes.join(central, "doc_id").groupBy(*key, "grp").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("central", order.alias("order"), "doc_id")).alias("one")
     )
-    sizes = sizes.where("pairs > 0").select(
-        "tree", "node", "pairs", F.col("largest.one.doc_id").alias("leader"), F.col("largest.grp").alias("top")
+    found = parts.groupBy(*key).agg(
+        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
+        F.max(F.struct("one", "grp")).alias("best"),
     )
-    return stored(nodes.join(sizes, ["tree", "node"]), "nodes")
+    found = found.where("pairs > 0").select(
+        *key, "pairs", F.col("best.one.doc_id").alias("leader"), F.col("best.grp").alias("top")
+    )
+    return stored(nodes.join(found, key), "nodes")
 
 
 def _led(nodes: DataFrame) -> DataFrame:
@@ -217,16 +226,17 @@ def near_duplicates(
         group = components(links)
 
     nodes = _descend(roots, 0)
-    compare(_led(_open(_grouped(nodes, None))))
-    for level in range(1, SKETCH.bit_length()):
-        nodes = _open(_grouped(nodes, group))
+    compare(_led(_open(_grouped(nodes, None), 0)))
+    for level in range(1, LEVELS + 1):
+        nodes = _open(_grouped(nodes, group), level)
         if nodes.isEmpty():
             break
         # Deeper nodes are fewer and their pairs likelier, so they may be larger.
         few = F.col("pairs") <= node_pairs * 4 ** (level - 1)
         small, large = nodes.where(few), nodes.where(~few)
         compare(_within(small).unionByName(_led(large)))
-        nodes = _descend(large.select("doc_id", "tree", "node").join(sketches, "doc_id"), level)
+        if level < LEVELS:
+            nodes = _descend(large.select("doc_id", "tree", "node").join(sketches, "doc_id"), level)
 
     labels = classes.select("set_key", "doc_id")
     if group is not None:
