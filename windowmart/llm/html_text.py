@@ -144,9 +144,11 @@ def extract_text(pages: DataFrame, sample: int = 400) -> DataFrame:
     or empty page, and one without words, gives an empty text. Repeated rows
     are extracted each, and other columns are ignored.
     """
-    marked = pages.where(F.lower("html").contains("<article")).select("html")
-    labelled = marked.orderBy(F.xxhash64("html")).limit(sample).collect()
-    weights = learn_weights([r[0] for r in labelled])
+    marked = pages.where(F.lower("html").contains("<article")).select("html", F.xxhash64("html").alias("order"))
+    # The last place of the sample first, so that only its pages reach the driver.
+    last = marked.select("order").distinct().orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    labelled = marked.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"]).collect()
+    weights = learn_weights([r["html"] for r in labelled])
 
     def transform(batch: pa.RecordBatch):
         found = [main_text(p, weights) for p in texts(batch.column(2))]
