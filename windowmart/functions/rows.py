@@ -14,15 +14,14 @@ def replicate(df: DataFrame, count_col: str, out_col: str = "_copy", chunk: int
     chunks are spread over all tasks before they are expanded, so no
     single task emits the whole group.
     """
-    spark = df.sparkSession
-    parallelism = max(int(spark.sparkContext.defaultParallelism), 1)
-    n_chunks = F.ceil(F.col(count_col) / F.lit(chunk)).cast("int")
+    count = F.col(count_col).cast("bigint")
+    last_chunk = F.floor((count - 1) / chunk)
     chunks = df.where(F.col(count_col) > 0).select(
-        "*", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk")
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk")
     )
-    spread = chunks.repartition(parallelism, F.xxhash64(*[F.col(c) for c in chunks.columns]))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in chunks.columns]))
     first = F.col("_chunk") * chunk + 1
-    last = F.least((F.col("_chunk") + 1) * chunk, F.col(count_col).cast("int"))
+    last = F.least((F.col("_chunk") + 1) * chunk, count)
     return spread.select(
         *[c for c in df.columns], F.explode(F.sequence(first, last)).alias(out_col)
     )

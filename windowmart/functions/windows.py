@@ -190,10 +190,11 @@ def bound_literals(window: Window) -> tuple[Column, Column]:
     """The widened bounds as ``TIMESTAMP_NTZ`` columns at midnight.
 
     These are the two expressions a hand-written predicate or join
-    condition uses; they are constant-folded before the scan.
+    condition uses; they are constant-folded before the scan. They are cast
+    from dates, so no time zone of the machine or the session shifts them.
     """
-    start = F.lit(dt.datetime.combine(window.start, dt.time())).cast(T.TimestampNTZType())
-    end = F.lit(dt.datetime.combine(window.end, dt.time())).cast(T.TimestampNTZType())
+    start = F.lit(window.start).cast(T.TimestampNTZType())
+    end = F.lit(window.end).cast(T.TimestampNTZType())
     lo = start - F.make_dt_interval(F.lit(window.back_days))
     hi = end + F.make_dt_interval(F.lit(window.forward_days))
     return lo, hi
@@ -214,8 +215,8 @@ def in_window(df: DataFrame, event_time: str, lo: dt.date, hi: dt.date, day: str
     if isinstance(kind, T.DateType):
         cond = (F.col(event_time) >= F.lit(lo)) & (F.col(event_time) < F.lit(hi))
     elif isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
-        lo_ts = F.lit(dt.datetime.combine(lo, dt.time())).cast(kind)
-        hi_ts = F.lit(dt.datetime.combine(hi, dt.time())).cast(kind)
+        lo_ts = F.lit(lo).cast(kind)
+        hi_ts = F.lit(hi).cast(kind)
         cond = (F.col(event_time) >= lo_ts) & (F.col(event_time) < hi_ts)
     else:
         raise WideningError(f"event-time column {event_time!r} is {kind}, not a date or timestamp")

@@ -74,6 +74,8 @@ def build_marts(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
     """
     raw_customers = _raw(spark, data_dir, "raw_customers")
     raw_orders = _raw(spark, data_dir, "raw_orders")
+    planned = marts.customer_dimension(marts.stage_customers(raw_customers))
+    _ = planned.schema, marts.order_facts(marts.stage_orders(raw_orders), planned).schema
     wh.replace_table("raw_customers", raw_customers)
     wh.replace_table("raw_orders", raw_orders)
     wh.create_view(
@@ -86,8 +88,6 @@ def build_marts(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
         f"FROM {wh.name('raw_orders')}",
     )
     dim = marts.customer_dimension(wh.read("stg_customers"))
-    # Resolve both output schemas before anything is written.
-    _ = dim.schema, marts.order_facts(wh.read("stg_orders"), dim).schema
     wh.replace_table("dim_customers", dim)
     fact = marts.order_facts(wh.read("stg_orders"), wh.read("dim_customers"))
     wh.replace_table("fct_orders", fact)
@@ -95,10 +95,8 @@ def build_marts(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
 
 
 def customer_order_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the marts job twice in a fresh warehouse and return the fact table."""
-    wh = Warehouse.fresh(spark, "marts")
-    build_marts(spark, data_dir, wh)
-    return build_marts(spark, data_dir, wh)
+    """Run the marts job in a fresh warehouse and return the fact table."""
+    return build_marts(spark, data_dir, Warehouse.fresh(spark, "marts"))
 
 
 CUSTOMER_ORDER_MARTS_BUILD_SQL = FCT_ORDERS_SQL
@@ -107,14 +105,13 @@ CUSTOMER_ORDER_MARTS_BUILD_SQL = FCT_ORDERS_SQL
 def view_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staged customers as the view ``stg_customers`` and read it by name.
 
-    The raw seed is stored as a table and the view holds only its SQL
-    definition, so reads always reflect the current seed.
+    The view holds only its SQL definition over the files of the raw table,
+    so it stores no data and reads show what the files hold at that time.
     """
     wh = Warehouse.fresh(spark, "views")
-    wh.replace_table("raw_customers", _raw(spark, data_dir, "raw_customers"))
     wh.create_view(
         "stg_customers",
-        f"SELECT id AS customer_id, first_name, last_name, email FROM {wh.name('raw_customers')}",
+        f"SELECT id AS customer_id, first_name, last_name, email FROM parquet.`{data_dir}/raw_customers.parquet`",
     )
     return wh.read("stg_customers")
 

@@ -48,7 +48,7 @@ def event_problems(raw: DataFrame, begin: dt.date) -> DataFrame:
     # Rebuild one row per raw row from the tuple counts: the first copy
     # carries the per-row reasons, the later copies add repeated_row.
     expanded = replicate(flagged_tuples, "copies")
-    ts_begin = F.lit(dt.datetime.combine(begin, dt.time())).cast("timestamp_ntz")
+    ts_begin = F.lit(begin).cast("timestamp_ntz")
     return _reasons(
         expanded,
         "event_id",

@@ -61,8 +61,8 @@ def _read_input(chain: Chain, wh: Warehouse, model: Model, upstream: str, out_da
         raw = chain.sources[upstream]
         event_time = model.event_time[upstream]
         day = F.to_date(F.col(event_time))
-        lo = dt.datetime.combine(needed[0], dt.time())
-        hi = dt.datetime.combine(needed[-1] + dt.timedelta(days=1), dt.time())
+        lo = needed[0]
+        hi = needed[-1] + dt.timedelta(days=1)
         kind = raw.schema[event_time].dataType.simpleString()
         coarse = (F.col(event_time) >= F.lit(lo).cast(kind)) & (F.col(event_time) < F.lit(hi).cast(kind))
         rows = raw.where(coarse)

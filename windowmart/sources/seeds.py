@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from windowmart.session import fresh_name, work_root
+
 SEED_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -34,4 +36,8 @@ def load_seed(
     )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    # Spark skips columns that a query does not read, and errors in them, so
+    # the typed rows are stored first.
+    stored = f"{work_root(spark)}/seeds/{fresh_name('typed')}"
+    reader.schema(schema).csv(path).write.parquet(stored)
+    return spark.read.schema(schema).parquet(stored)

@@ -68,10 +68,22 @@ class Warehouse:
     def replace_table(self, table: str, df: DataFrame) -> None:
         """Store ``df`` as ``table``, replacing any earlier content in full.
 
-        Spark writes the new files first and swaps them in at commit, so a
-        run that fails before the commit leaves the previous rows readable.
+        The rows are written to a table of their own, which takes the name
+        once it is complete, so a run that fails leaves the previous rows
+        readable.
         """
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        new, old = fresh_name(f"{table}_new"), fresh_name(f"{table}_old")
+        try:
+            df.write.format("parquet").saveAsTable(self.name(new))
+        except Exception:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(new)}")
+            raise
+        replaced = self.exists(table)
+        if replaced:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(old)}")
+        self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(table)}")
+        if replaced:
+            self.spark.sql(f"DROP TABLE {self.name(old)}")
 
     def create_view(self, view: str, sql_text: str) -> None:
         """Publish a stored SQL definition as a view of this database."""
