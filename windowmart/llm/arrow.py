@@ -37,14 +37,17 @@ def sized(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
 
 
 def map_batches(
-    df: DataFrame, transform: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str | T.StructType
+    df: DataFrame,
+    transform: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str | T.StructType,
+    rows: int = 1_000,
 ) -> DataFrame:
-    """Apply ``transform`` to every non-empty Arrow batch of ``df``."""
+    """Apply ``transform`` to the Arrow batches of ``df``, at most ``rows`` at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield from transform(batch)
+            for k in range(0, batch.num_rows, rows):
+                yield from transform(batch.slice(k, rows))
 
     return df.mapInArrow(run, schema)
 

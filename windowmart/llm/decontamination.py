@@ -1,6 +1,6 @@
 """Find benchmark passages in training texts with suffix arrays.
 
-The documents are searched shard by shard: a shard is one Arrow batch of a
+The documents are searched shard by shard: a shard is a slice of a
 Spark partition, so nothing is shuffled and memory stays bounded. For each
 shard a suffix array over its words is built, and every suffix of every
 benchmark item is looked up in it by binary search. Neighbouring hits of one
@@ -137,12 +137,12 @@ def longest_matches(
 def _shard(column: pa.Array, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts as one row of the block's numbers: the numbers, where each text begins, and its size."""
     number = block.vocabulary.get
-    split = [words_of(t) for t in raw_texts(column)]
-    size = np.array([len(w) for w in split], np.int64)
+    coded = [np.array([number(w, 0) for w in words_of(t)], np.uint32) for t in raw_texts(column)]
+    size = np.array([len(w) for w in coded], np.int64)
     begin = np.cumsum(size + 1) - size - 1
     words = np.zeros(int((size + 1).sum()), np.uint32)
-    for b, found in zip(begin, split, strict=True):
-        words[b : b + len(found)] = np.fromiter((number(w, 0) for w in found), np.uint32, len(found))
+    for b, found in zip(begin, coded, strict=True):
+        words[b : b + len(found)] = found
     return words, begin, size
 
 

@@ -86,6 +86,7 @@ def _packed(docs: DataFrame) -> DataFrame:
         transform,
         "shard bigint, doc_ids array<bigint>, held_out array<boolean>, sizes array<bigint>, "
         "vocabulary binary, tokens binary, n_train bigint",
+        rows=100_000,
     )
 
 
