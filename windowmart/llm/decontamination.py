@@ -9,7 +9,7 @@ item join up to its longest verbatim matches, with their places.
 Only suffixes that can match enter the array: those that begin with enough
 consecutive words known to the benchmark. That leaves out no match.
 
-The benchmark is read in blocks of at most ``block_words`` words, so what
+The benchmark is read in blocks of about ``block_chars`` characters, so what
 travels to the executors is bounded; each further block is another pass.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from windowmart.llm.arrow import map_batches, raw_texts
 
 WINDOW = 10
+BLOCK_CHARS = 16_000_000
 
 # Letters and digits of ASCII and every byte of other characters stay; A-Z
 # becomes a-z; all other ASCII separates words.
@@ -176,7 +177,7 @@ def _pass(docs: DataFrame, block: Block) -> DataFrame:
     )
 
 
-def benchmark_blocks(benchmark: DataFrame, block_chars: int = 16_000_000) -> list[Block]:
+def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[Block]:
     """Index the benchmark (``item_id, text``) in blocks of about ``block_chars`` characters."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -188,7 +189,7 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int = 16_000_000) -> lis
     ]
 
 
-def find_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_matches(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The longest verbatim matches of benchmark items in each document.
 
     Words are runs of ASCII letters and digits (case ignored) and other
@@ -200,7 +201,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     but has no name to list, and a benchmark without words matches nothing.
     """
     rows = docs.select("doc_id", "text")
-    blocks = benchmark_blocks(benchmark)
+    blocks = benchmark_blocks(benchmark, block_chars)
     found = _pass(rows, blocks[0])
     if len(blocks) > 1:
         # Later blocks look at the same rows again; equal rows have equal matches.
@@ -219,7 +220,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Sum up each document's matches: words hit, items found, and the longest match.
 
     Returns ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated,
@@ -237,7 +238,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda s: s["n"],
     )
     return (
-        find_matches(docs, benchmark)
+        find_matches(docs, benchmark, block_chars)
         .withColumn("items", items)
         .select(
             "doc_id",
@@ -251,7 +252,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a passage of ``benchmark``; all columns stay."""
     at = docs.columns.index("text")
