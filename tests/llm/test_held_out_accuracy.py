@@ -19,7 +19,7 @@ def area_under_curve(rows: list) -> float:
 
 @pytest.mark.parametrize("job,label,least", [(jobs.toxicity_scores, "toxic", 0.9), (jobs.quality_scores, "quality", 0.9)])
 def test_held_out_documents_are_told_apart(spark, job, label, least):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(label).alias("y"))
     rows = job(spark, folder).where("held_out").join(labels.where("y is not null"), "doc_id").collect()
     assert area_under_curve(rows) > least
