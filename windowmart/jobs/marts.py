@@ -149,14 +149,14 @@ def build_isolated(
     schema: str,
     models: dict | None = None,
 ) -> Warehouse:
-    """Build the selected models and both seeds into a new schema.
+    """Build the selected models and both seeds into a new schema called ``schema``.
 
     Each model reads its inputs from the target schema, so nothing is read
     from or written to any other schema. Models build in the given order,
     which callers sort by dependency layer.
     """
     models = models or MODELS
-    wh = Warehouse(spark, schema)
+    wh = Warehouse.isolated(spark, schema)
     for seed in SEEDS:
         wh.replace_table(seed, _raw(spark, data_dir, seed))
     for name in selection:
@@ -165,34 +165,66 @@ def build_isolated(
     return wh
 
 
+def rebuild_selected(
+    spark: SparkSession,
+    data_dir: str,
+    selected: DataFrame,
+    schema: str,
+    models: dict | None = None,
+) -> Warehouse:
+    """Build a rebuild set (``node, layer``) into its own schema, lowest layer first.
+
+    ``models`` says how each node is built from its inputs. Inputs outside
+    the set are built first, so that the schema is complete in itself. An
+    empty set, as behind a breaking change, leaves an empty schema.
+    """
+    models = models or MODELS
+    # One short row for each model of a project.
+    order = [r["node"] for r in selected.orderBy("layer", "node").select("node").collect()]
+    if not order:
+        return Warehouse.isolated(spark, schema)
+    needed: list[str] = []
+
+    def add(name: str) -> None:
+        if name in SEEDS or name in needed:
+            return
+        for i in models[name][0]:
+            add(i)
+        needed.append(name)
+
+    for name in order:
+        add(name)
+    return build_isolated(spark, data_dir, needed, schema, models)
+
+
 def list_isolated(wh: Warehouse) -> DataFrame:
     """What landed in an isolated schema: one row per object, seeds apart from models."""
-    kinds = F.when(F.col("object_name").isin(*SEEDS), "seed").otherwise("model")
-    return wh.tables().select(
-        F.lit(wh.database).alias("schema_name"),
+    found = [(t.namespace[0], t.name, t.tableType) for t in wh.spark.catalog.listTables(wh.database) if not t.isTemporary]
+    return wh.spark.createDataFrame(found, "schema_name string, object_name string, table_type string").select(
+        "schema_name",
         "object_name",
-        kinds.alias("kind"),
-        F.lit("table").alias("object_type"),
+        F.when(F.col("object_name").isin(*SEEDS), "seed").otherwise("model").alias("kind"),
+        F.when(F.col("table_type") == "VIEW", "view").otherwise("table").alias("object_type"),
     )
 
 
-def isolated_schema_build(spark: SparkSession, data_dir: str, selection: tuple[str, ...] = ("stg_customers",)) -> DataFrame:
-    """Build ``stg_customers`` and its seeds into a fresh schema and list it."""
-    schema = Warehouse.fresh(spark, "staging").database
-    wh = build_isolated(spark, data_dir, list(selection), schema)
-    return list_isolated(wh).select(
-        F.lit("staging").alias("schema_name"), "object_name", "kind", "object_type"
-    )
+def isolated_schema_build(
+    spark: SparkSession,
+    data_dir: str,
+    selection: tuple[str, ...] = ("stg_customers",),
+    schema: str = "staging",
+) -> DataFrame:
+    """Build the selected models and the seeds into a schema of their own and list it."""
+    return list_isolated(build_isolated(spark, data_dir, list(selection), schema))
 
 
-def additive_change_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild only ``stg_customers`` with its new ``email_lower`` into staging."""
+def additive_change_rebuild(spark: SparkSession, data_dir: str, schema: str = "staging") -> DataFrame:
+    """Rebuild only ``stg_customers``, with its new ``email_lower``, into a schema of its own."""
     changed = dict(MODELS)
     changed["stg_customers"] = (
         ("raw_customers",),
         lambda t: marts.add_email_lower(marts.stage_customers(t["raw_customers"])),
     )
-    schema = Warehouse.fresh(spark, "staging").database
     wh = build_isolated(spark, data_dir, ["stg_customers"], schema, changed)
     return wh.read("stg_customers")
 

@@ -174,16 +174,17 @@ def cascade_plan(configs: DataFrame, edges: DataFrame, start: dt.date, end: dt.d
         F.col("lookahead_days").alias("la"),
     )
     ranges = layered_ranges(nodes, flow, start, end)
-    bad = e.where(F.col("status") == "error").select(F.col("child").alias("target")).distinct()
+    bad = e.where(F.col("status") == "error").select(F.col("child").alias("node")).distinct()
+    # One group for all error nodes: what lies below any of them is found once.
     below = reach(
-        bad.select("target", F.col("target").alias("node")),
+        bad.select(F.lit(0).alias("g"), "node"),
         e.select("parent", "child"),
-        ["target"],
+        ["g"],
         ["node"],
         ["parent"],
         ["child"],
     ).select("node")
-    blocked = bad.select(F.col("target").alias("node")).unionByName(below).distinct().withColumn("_blocked", F.lit(True))
+    blocked = bad.unionByName(below).distinct().withColumn("_blocked", F.lit(True))
     out = inc.select("node").join(ranges.select("node", "layer", "start", "end"), "node", "left").join(
         blocked, "node", "left"
     )

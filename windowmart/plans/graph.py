@@ -71,10 +71,13 @@ def reach(
     keys = group + node
     visited = _cut(seeds.select(*keys).distinct().withColumn("depth", F.lit(0)))
     frontier = visited
-    renamed = edges.select(
-        *[F.col(s).alias(f"_src{i}") for i, s in enumerate(src)],
-        *[F.col(d).alias(n) for d, n in zip(dst, node)],
-    ).distinct()
+    # Stored once: every round reads the edges again.
+    renamed = _cut(
+        edges.select(
+            *[F.col(s).alias(f"_src{i}") for i, s in enumerate(src)],
+            *[F.col(d).alias(n) for d, n in zip(dst, node)],
+        ).distinct()
+    )
     rounds = 0
     while True:
         rounds += 1
@@ -136,6 +139,8 @@ def layered_ranges(
     Returns ``g, node, layer, start, end`` for every node that became ready.
     """
     key = ["g", "node"]
+    # Stored once: every round reads both again.
+    nodes, edges = _cut(nodes), _cut(edges)
     indeg = edges.groupBy("g", F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("left"))
     roots = nodes.join(indeg, key, "left_anti").select(
         "g",

@@ -28,6 +28,14 @@ class WriteResult:
     days: tuple[dt.date, ...]
 
 
+class SchemaExists(RuntimeError):
+    """Raised rather than writing into a database that somebody else made."""
+
+
+# Databases that ``Warehouse.isolated`` made in this process, by application.
+_isolated: set[tuple[str, str]] = set()
+
+
 class Warehouse:
     """A Spark database holding the tables of one deployment.
 
@@ -46,6 +54,22 @@ class Warehouse:
         name = fresh_name(prefix)
         return cls(spark, name, f"{work_root(spark)}/warehouse/{name}")
 
+    @classmethod
+    def isolated(cls, spark: SparkSession, database: str) -> Warehouse:
+        """A new, empty database of the given name.
+
+        One that an earlier call in this application made is replaced. Any
+        other of that name is left alone and raises :class:`SchemaExists`.
+        """
+        key = (spark.sparkContext.applicationId, database)
+        if spark.catalog.databaseExists(database):
+            if key not in _isolated:
+                raise SchemaExists(f"schema {database!r} exists and was not made by this application")
+            spark.sql(f"DROP DATABASE `{database}` CASCADE")
+        wh = cls(spark, database, f"{work_root(spark)}/warehouse/{fresh_name(database)}")
+        _isolated.add(key)
+        return wh
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 

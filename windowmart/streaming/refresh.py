@@ -3,9 +3,11 @@
 Each micro-batch is handled in ``foreachBatch`` and does three things:
 
 1. It lands its rows in the chain's entry table through the entry model's
-   own landing step. The entry table is partitioned by day and by the
-   micro-batch id (``stream_batch``), and each batch's rows replace only
-   the partitions of their own id. A batch that Spark replays after a
+   own landing step. The entry table is partitioned by day and by
+   ``stream_batch``, the ids of the stream and the micro-batch, and each
+   batch's rows replace only the partitions of their own. A stream keeps its
+   id as long as its checkpoint, so one with a new checkpoint, which counts
+   its batches from 0 again, replaces nothing that others landed. A batch that Spark replays after a
    failure or restart therefore overwrites its earlier landing instead of
    adding to it, which makes the sink idempotent and, with the source
    offsets in the checkpoint, exactly once per source row.
@@ -23,6 +25,7 @@ stored tables are the state, and they survive any stop of the query.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -45,8 +48,8 @@ def entry_model(chain: Chain):
     raise ValueError("the chain has no model that reads a raw source")
 
 
-def land_batch(chain: Chain, wh: Warehouse, rows: DataFrame, batch_id: int) -> list[dt.date]:
-    """Land one micro-batch in the entry table under its id; return its days.
+def land_batch(chain: Chain, wh: Warehouse, rows: DataFrame, stream_id: str, batch_id: int) -> list[dt.date]:
+    """Land one micro-batch in the entry table under the ids of its stream and itself; return its days.
 
     Rows dated before the entry model's ``begin`` or with no event time are
     not landed, as in a batch build.
@@ -57,7 +60,7 @@ def land_batch(chain: Chain, wh: Warehouse, rows: DataFrame, batch_id: int) -> l
     landed = landed.where(F.col(DAY).isNotNull())
     if model.begin is not None:
         landed = landed.where(F.col(DAY) >= F.lit(model.begin))
-    out = landed.select(*model.columns, DAY, F.lit(batch_id).cast("bigint").alias(BATCH_ID))
+    out = landed.select(*model.columns, DAY, F.lit(f"{stream_id}_{batch_id}").alias(BATCH_ID))
     table = wh.name(model.name)
     if not wh.exists(model.name):
         empty = wh.spark.createDataFrame([], out.schema)
@@ -74,9 +77,11 @@ def land_batch(chain: Chain, wh: Warehouse, rows: DataFrame, batch_id: int) -> l
     return sorted(observation.get.get("days") or ())
 
 
-def refresh_batch(chain: Chain, wh: Warehouse, rows: DataFrame, batch_id: int) -> list[runner.RunLogEntry]:
+def refresh_batch(
+    chain: Chain, wh: Warehouse, rows: DataFrame, stream_id: str, batch_id: int
+) -> list[runner.RunLogEntry]:
     """Land one micro-batch and rebuild every downstream day it affects."""
-    touched = land_batch(chain, wh, rows, batch_id)
+    touched = land_batch(chain, wh, rows, stream_id, batch_id)
     if not touched:
         return []
     entry = entry_model(chain).name
@@ -101,12 +106,18 @@ def start_refresh(
     query runs on ``processing_time`` until stopped.
     """
     writer = stream.writeStream.queryName(fresh_name("refresh")).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda rows, batch_id: refresh_batch(chain, wh, rows, batch_id))
+    # Known once the query has started; the first batch waits for it.
+    stream_id: Future[str] = Future()
+    writer = writer.foreachBatch(
+        lambda rows, batch_id: refresh_batch(chain, wh, rows, stream_id.result(), batch_id)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    stream_id.set_result(query.id)
+    return query
 
 
 def landed_rows(chain: Chain, wh: Warehouse) -> DataFrame:
