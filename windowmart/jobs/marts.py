@@ -253,8 +253,8 @@ WHERE o.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM raw_customers c WHERE c
 
 
 def daily_revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order count and revenue per day and normalised status from the fact table."""
-    return marts.daily_revenue_by_status(fct_orders(spark, data_dir))
+    """Order count and revenue per day and normalised status, over the order facts."""
+    return marts.daily_revenue_by_status(stg_orders(spark, data_dir), dim_customers(spark, data_dir))
 
 
 DAILY_REVENUE_BY_STATUS_SQL = f"""
@@ -267,7 +267,7 @@ GROUP BY 1, 2
 
 def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer order count, total and first and last order date."""
-    return marts.customer_order_totals(fct_orders(spark, data_dir))
+    return marts.customer_order_totals(stg_orders(spark, data_dir), dim_customers(spark, data_dir))
 
 
 CUSTOMER_ORDER_TOTALS_SQL = f"""

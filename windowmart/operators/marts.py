@@ -7,7 +7,7 @@ keys multiply through the join as SQL joins do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,27 +58,48 @@ def normalized_status(col: str = "status"):
     return F.lower(F.trim(F.col(col)))
 
 
-def daily_revenue_by_status(facts: DataFrame) -> DataFrame:
-    """Order count and revenue per order date and normalised status."""
+def _fact_totals(orders: DataFrame, dimension: DataFrame, *keys: Column) -> DataFrame:
+    """Count and sum the order facts per customer and ``keys`` without building them.
+
+    An order has one fact row for each dimension row of its customer, or one
+    if there is none. Orders are reduced to their groups and the dimension
+    to its number of rows before the two meet, so a customer with very many
+    orders or dimension rows is one short row in the join.
+    """
+    grouped = orders.groupBy("customer_id", *keys).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").alias("amount"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    versions = dimension.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = F.coalesce("_rows", F.lit(1).cast("bigint"))
     return (
-        facts.groupBy("order_date", normalized_status().alias("status"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("amount").cast("decimal(18,2)").alias("revenue"),
-        )
+        grouped.join(versions, "customer_id", "left")
+        .withColumns({"orders": F.col("orders") * rows, "amount": F.col("amount") * rows})
+        .drop("_rows")
     )
 
 
-def customer_order_totals(facts: DataFrame) -> DataFrame:
-    """Per customer: fact rows, total amount, first and last order date.
+def daily_revenue_by_status(orders: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Count and revenue of the order facts per order date and normalised status."""
+    facts = _fact_totals(orders, dimension, F.col("order_date"), normalized_status().alias("status"))
+    return facts.groupBy("order_date", "status").agg(
+        F.sum("orders").alias("orders"), F.sum("amount").cast("decimal(18,2)").alias("revenue")
+    )
+
+
+def customer_order_totals(orders: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per customer: order facts, total amount, first and last order date.
 
     A null ``customer_id`` is one group of its own.
     """
-    return facts.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("amount").cast("decimal(18,2)").alias("amount_total"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+    return _fact_totals(orders, dimension).select(
+        "customer_id",
+        "orders",
+        F.col("amount").cast("decimal(18,2)").alias("amount_total"),
+        "first_order_date",
+        "last_order_date",
     )
 
 
