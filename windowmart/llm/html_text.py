@@ -4,7 +4,7 @@ A page is read as a row of words and tags. Words score above zero and tags
 below, by weights learned from pages whose article is marked up, and one
 linear scan finds the contiguous region with the best sum. Elements that
 never hold article text (menus, forms, notices and the like) are left out
-before.
+before, unless they wrap the article or most of the page.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import html
 import math
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-# Elements without article text, by tag and by the words of class, id and role.
+# Elements without article text, by tag and by whole names in class, id and role.
 ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent "
@@ -54,8 +55,8 @@ def items_of(page: str) -> list[Item]:
             tokens.append(("", m["text"], False))
         elif m["tag"]:
             name = m["tag"].lower()
-            words = set(re.split(r"[^a-z]+", " ".join(NAMES.findall(m["rest"])).lower())) if "=" in m["rest"] else ()
-            tokens.append((m["end"] + name, "", name in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(words)))
+            names = " ".join(v.strip("\"'") for v in NAMES.findall(m["rest"])).lower().split() if "=" in m["rest"] else ()
+            tokens.append((m["end"] + name, "", name in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names)))
     # Where each element ends; one that is never closed has no inside.
     close: dict[int, int] = {}
     open_at: dict[str, list[int]] = {}
@@ -65,11 +66,20 @@ def items_of(page: str) -> list[Item]:
                 close[waiting.pop()] = k
         elif name and name not in VOID:
             open_at.setdefault(name, []).append(k)
+    # Words and article starts before each token.
+    words = [0, *accumulate(len(text.split()) for _, text, _ in tokens)]
+    starts = [0, *accumulate(name in ("article", "main") for name, _, _ in tokens)]
+
+    def wraps(k: int) -> bool:
+        """Whether an element holds most words, or an article while it is in none itself (comments may be articles in one)."""
+        end = close[k]
+        return 2 * (words[end] - words[k]) > words[-1] or not article and starts[end] > starts[k]
+
     items, k, article = [], 0, 0
     while k < len(tokens):
         name, text, aside = tokens[k]
         # A header counts as the page's own unless it stands in an article.
-        if (aside and name not in ("body", "html", "article", "main") or name == "header" and not article) and k in close:
+        if (aside and name not in ("body", "html", "article", "main") or name == "header" and not article) and k in close and not wraps(k):
             items.append(("aside", ""))
             k = close[k] + 1
             continue
