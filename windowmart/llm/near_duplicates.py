@@ -3,8 +3,11 @@
 Each document is the set of its shingles (runs of ``SHINGLE`` words). The join
 grows independent trees. In each, documents descend by minwise-selected
 shingles, so two documents share a node with a probability that is their
-similarity, once per level. Nodes with few documents are compared
-exhaustively; large ones branch again, by four times as many shingles.
+similarity, once per shingle. Nodes with few documents are compared
+exhaustively; large ones branch again. No two trees use the same order, and
+they branch only as far as two documents at the threshold still share a last
+node of some tree with a probability of ``RECALL``. What is large even there
+is compared exhaustively too, in blocks.
 
 Three things keep large groups of copies cheap without losing a link:
 
@@ -30,8 +33,9 @@ from windowmart.llm.components import components
 
 SHINGLE = 3
 SKETCH = 64
-# The fourth level would select more shingles than there are orders.
-LEVELS = 3
+RECALL = 0.99
+# Nodes are compared in blocks of about so many bytes of shingles.
+BLOCK_BYTES = 16_000_000
 _rng = np.random.default_rng(20_240_601)
 _FACTORS = _rng.integers(1, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -76,10 +80,14 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return map_batches(docs, transform, "doc_id bigint, n_shingles bigint, set_key binary, sketch binary")
 
 
+def _least(threshold: float) -> float:
+    """Four standard deviations below the expected number of places where sketches of linked sets agree."""
+    return SKETCH * threshold - 4 * (SKETCH * threshold * (1 - threshold)) ** 0.5
+
+
 def _alike(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Drop pairs whose sketches agree in far fewer places than linked sets would."""
-    # Four standard deviations below the expected number of agreements.
-    least = SKETCH * threshold - 4 * (SKETCH * threshold * (1 - threshold)) ** 0.5
+    least = _least(threshold)
 
     def transform(batch: pa.RecordBatch):
         left, right = (
@@ -93,15 +101,21 @@ def _alike(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame
     return map_batches(pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y"), transform, "a bigint, b bigint")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
+def _full_sets(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id, members`` with all shingles of the documents whose ids are in ``ids``."""
+    ids = stored(ids.distinct(), "ids")
     codes = hashed_words()
 
     def sets(batch: pa.RecordBatch):
         found = [shingles(codes.array(spaced_words(t)), size).tobytes() for t in raw_texts(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "members"])
 
+    return stored(map_batches(docs.join(sized(ids), "doc_id", "left_semi"), sets, "doc_id bigint, members binary"), "sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+
     def compare(batch: pa.RecordBatch):
         keep = []
         for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
@@ -111,20 +125,26 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             keep.append(100 * shared >= percent * (len(both) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = stored(map_batches(docs.join(sized(ids), "doc_id", "left_semi"), sets, "doc_id bigint, members binary"), "sets")
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, size)
     a = full.select(F.col("doc_id").alias("a"), F.col("members").alias("x"))
     b = full.select(F.col("doc_id").alias("b"), F.col("members").alias("y"))
     return map_batches(pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y"), compare, "a bigint, b bigint")
 
 
-def _descend(docs: DataFrame, level: int) -> DataFrame:
-    """Send each document on by the shingles that its node's next orders select.
+def _depth(threshold: float, trees: int) -> int:
+    """How many orders each tree may branch by for ``RECALL`` at the threshold."""
+    depth = SKETCH // trees
+    while depth > 1 and 1 - (1 - threshold**depth) ** trees < RECALL:
+        depth -= 1
+    return depth
 
-    ``docs`` has ``doc_id, sketch, tree, node``. A level selects four times as
-    many shingles as the one before it, each by another order.
+
+def _descend(docs: DataFrame, orders: range, depth: int) -> DataFrame:
+    """Send each document on by the shingles that ``orders``, of the ``depth`` orders of its tree, select.
+
+    ``docs`` has ``doc_id, sketch, tree, node``.
     """
-    first = F.col("tree") * 5 + F.lit((4**level - 1) // 3)
-    chosen = [F.substring("sketch", F.pmod(first + k, F.lit(SKETCH)) * 4 + 1, F.lit(4)) for k in range(4**level)]
+    chosen = [F.substring("sketch", (F.col("tree") * depth + k) * 4 + 1, F.lit(4)) for k in orders]
     return docs.select("doc_id", "tree", F.xxhash64("tree", "node", *chosen).alias("node"))
 
 
@@ -176,6 +196,65 @@ def _within(nodes: DataFrame) -> DataFrame:
     return a.join(b, ["tree", "node"]).where("a < b and grp_a != grp_b").select("a", "b")
 
 
+def _connecting(nodes: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that connect all similar documents of each node, whatever its size.
+
+    Every pair that is not connected yet is judged, by sketches and then on
+    the full sets. Blocks of documents meet in pairs, each in a task of its
+    own, and only links between what was still apart are returned.
+    """
+    least = _least(percent / 100)
+
+    def connect(unit: pa.Table) -> pa.Table:
+        ids, block = unit["doc_id"].to_numpy(), unit["block"].to_numpy()
+        group = unit["grp"].to_numpy().copy()
+        same_block = unit["first"][0].as_py() == unit["second"][0].as_py()
+        marks = np.frombuffer(b"".join(unit["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
+        # A byte of each place tells enough here.
+        marks = np.ascontiguousarray(marks.astype(np.uint8).T)
+        sizes = np.array([len(m) // 8 for m in unit["members"].to_pylist()])
+        flat = np.frombuffer(b"".join(unit["members"].to_pylist()), np.uint64)
+        known, flat = np.unique(flat, return_inverse=True)
+        sets = np.split(flat, np.cumsum(sizes)[:-1])
+        own = np.zeros(len(known), bool)
+        links = []
+        for k in range(1, len(ids)):
+            apart = group[:k] != group[k]
+            if not same_block:
+                apart &= block[:k] != block[k]
+            if not apart.any():
+                continue
+            agree = (marks[:, :k] == marks[:, k : k + 1]).view(np.uint8).sum(0, dtype=np.uint8)
+            near = np.flatnonzero(apart & (agree >= least))
+            near = near[np.argsort(-agree[near].astype(int), kind="stable")]
+            own[sets[k]] = True
+            # The likeliest first: one link spares the rest of its group.
+            step = 1
+            while len(near):
+                now, near = near[:step], near[step:]
+                ends = np.cumsum(sizes[now])
+                shared = np.add.reduceat(own[np.concatenate([sets[j] for j in now])], ends - sizes[now], dtype=np.int64)
+                for j in now[100 * shared >= percent * (sizes[now] + sizes[k] - shared)]:
+                    if group[j] != group[k]:
+                        links.append((ids[j], ids[k]))
+                        group[group == group[j]] = group[k]
+                near = near[group[near] != group[k]]
+                step = min(4 * step, 1024)
+            own[sets[k]] = False
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    # Another row with the same id may have no words.
+    full = _full_sets(nodes.select("doc_id"), docs, size).where("length(members) > 0").join(sketches, "doc_id")
+    lengths = nodes.join(full.select("doc_id", F.length("members").alias("bytes")), "doc_id")
+    blocks = lengths.groupBy("tree", "node").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
+    placed = nodes.join(blocks, ["tree", "node"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    units = placed.select("doc_id", "grp", "tree", "node", "block", other.alias("other")).select(
+        "doc_id", "grp", "tree", "node", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+    )
+    return units.join(full, "doc_id").groupBy("tree", "node", "first", "second").applyInArrow(connect, "a bigint, b bigint")
+
+
 def near_duplicates(
     docs: DataFrame,
     percent: int = 80,
@@ -225,9 +304,10 @@ def near_duplicates(
         links = found if links is None else links.unionByName(found)
         group = components(links)
 
-    nodes = _descend(roots, 0)
+    depth = _depth(percent / 100, trees)
+    nodes = _descend(roots, range(1), depth)
     compare(_led(_open(_grouped(nodes, None), 0)))
-    for level in range(1, LEVELS + 1):
+    for level in (1, 2):
         nodes = _open(_grouped(nodes, group), level)
         if nodes.isEmpty():
             break
@@ -235,8 +315,14 @@ def near_duplicates(
         few = F.col("pairs") <= node_pairs * 4 ** (level - 1)
         small, large = nodes.where(few), nodes.where(~few)
         compare(_within(small).unionByName(_led(large)))
-        if level < LEVELS:
-            nodes = _descend(large.select("doc_id", "tree", "node").join(sketches, "doc_id"), level)
+        nodes = large.select("doc_id", "tree", "node")
+        if level == 1:
+            nodes = _descend(nodes.join(sketches, "doc_id"), range(1, depth), depth)
+    else:
+        nodes = _open(_grouped(nodes, group), 3)
+        if not nodes.isEmpty():
+            found = stored(_connecting(nodes, sketches, docs, shingle_words, percent), "confirmed")
+            group = components(found if links is None else links.unionByName(found))
 
     labels = classes.select("set_key", "doc_id")
     if group is not None:
