@@ -12,10 +12,13 @@ from windowmart.llm import (
     credentials,
     decontamination,
     html_text,
+    importance,
     language_model,
     mixing,
     near_duplicates,
+    packing,
     quality,
+    source_terms,
     syncmers,
     token_counts,
     toxicity,
@@ -68,6 +71,8 @@ OPERATORS = {
     "quality": lambda s, d: quality.score_quality(d, quality.learn_quality(d, labels(s), held_out=5, folds=7)),
     "token_counts": lambda s, d: token_counts.count_tokens(d, token_counts.vocabulary_text(), chunk_chars=5_000, overlap_chars=64),
     "language_model": lambda s, d: language_model.score_texts(d.withColumn("held_out", F.col("doc_id") == 3)),
+    "importance": lambda s, d: importance.resample(d, benchmark(s), min_words=5),
+    "packing": lambda s, d: packing.pack(d, token_counts.vocabulary_text()).where("start = 0"),
     "syncmers": lambda s, d: syncmers.fingerprints(d, rows_per_part=3),
 }
 
@@ -108,3 +113,11 @@ def test_pipeline_runs_on_all_documents(spark):
     mix = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert mix.count() > 0
     assert mix.where("taken <= 0 or size(places) = 0").isEmpty()
+
+
+def test_source_audit_of_odd_rows(spark):
+    got = source_terms.source_divergence(documents(spark), min_docs=1).collect()
+    groups = {(r["lang"] or "", r["source"] or "") for r in documents(spark).collect()}
+    assert {(r["lang"], r["source"]) for r in got} == groups
+    assert sum(r["part"] == "pair" for r in got) == sum(a[0] == b[0] and a != b for a in groups for b in groups)
+    assert source_terms.source_divergence(documents(spark).limit(0)).isEmpty()

@@ -26,7 +26,7 @@ def test_counts_equal_the_library(spark, vocabulary):
     texts = made_up_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = token_counts.count_tokens(docs, vocabulary, limit=100, chunk_chars=2_000, overlap_chars=16).collect()
-    tokenizer = token_counts._tokenizer(vocabulary)
+    tokenizer = token_counts.load_tokenizer(vocabulary)
     for row in got:
         text = texts[row.doc_id]
         n = len(tokenizer.encode(text, add_special_tokens=False).ids)
@@ -35,7 +35,7 @@ def test_counts_equal_the_library(spark, vocabulary):
 
 def test_documents_equal_the_library(spark, vocabulary):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
-    tokenizer = token_counts._tokenizer(vocabulary)
+    tokenizer = token_counts.load_tokenizer(vocabulary)
     expected = {r.doc_id: len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect()}
     got = token_counts.count_tokens(docs, vocabulary, chunk_chars=1_000, overlap_chars=32).collect()
     assert {r.doc_id: r.n_tokens for r in got} == expected

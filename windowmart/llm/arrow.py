@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -52,6 +53,22 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def shards(batch: pa.RecordBatch, text: int, size: int = 8_000_000, rows: int = 4_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``size`` bytes of its column ``text``, each at least one row and at most ``rows``."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        read = ends[start - 1] if start else 0
+        stop = min(max(start + 1, int(np.searchsorted(ends, read + size, "right"))), start + rows)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def word_table(kept: bytes) -> bytes:
+    """Table for ``bytes.translate``: A-Z become lower case, other ASCII characters not in ``kept`` become spaces."""
+    return bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or b in kept else 32 for b in range(256))
+
+
 def raw_texts(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text, null as empty."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()

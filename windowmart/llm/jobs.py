@@ -13,10 +13,13 @@ from windowmart.llm import (
     credentials,
     decontamination,
     html_text,
+    importance,
     language_model,
     mixing,
     near_duplicates,
+    packing,
     quality,
+    source_terms,
     syncmers,
     token_counts,
     toxicity,
@@ -101,3 +104,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def syncmer_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited copy, and how alike they are."""
     return syncmers.fingerprints(_read(spark, data_dir, "documents"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents in proportion to their likeness to the benchmark."""
+    return importance.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def source_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and by which words."""
+    return source_terms.source_divergence(_read(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences; each piece carries the CRC-32 of its token ids."""
+    pieces = packing.pack(_read(spark, data_dir, "documents"), token_counts.vocabulary_text())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -28,7 +28,7 @@ from windowmart.llm.arrow import map_batches, raw_texts
 AGREE = 8
 
 
-def _tokenizer(vocabulary: str):
+def load_tokenizer(vocabulary: str):
     """The tokenizer of a vocabulary's JSON, neither truncating nor padding."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -159,7 +159,7 @@ def count_tokens(
 
     def transform(batch: pa.RecordBatch):
         if not loaded:
-            tokenizer = _tokenizer(vocabulary)
+            tokenizer = load_tokenizer(vocabulary)
             loaded.extend((tokenizer, (StretchCounts if space_parts_tokens(tokenizer) else WholeCounts)(tokenizer)))
         tokenizer, counts = loaded
         rows = raw_texts(batch.column(1))
