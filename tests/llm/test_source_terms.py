@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from windowmart.llm import source_terms
@@ -47,7 +48,8 @@ def expected_audit(docs, min_docs: int, top: int):
 
 
 @pytest.mark.parametrize("min_docs,slice_rows", [(3, 500_000), (1, 50)])
-def test_audit_equals_plain_version(spark, min_docs, slice_rows):
+def test_audit_equals_plain_version(spark, monkeypatch, min_docs, slice_rows):
+    monkeypatch.setattr(source_terms, "BUCKET_BYTES", 50 * slice_rows)
     rng = random.Random(3)
     words = ["The", "abcdefgh", "abcdefghi", "abcdefg", "abcdefghabcdefgh", "abcdefghabcdefgi", "ÉCOLE", "été", "東京"]
     words += ["".join(rng.choices("abcd", k=rng.randrange(1, 22))) for _ in range(120)]
@@ -64,15 +66,14 @@ def test_audit_equals_plain_version(spark, min_docs, slice_rows):
 
 def test_sorted_pointers_are_in_word_order():
     rng = random.Random(8)
-    import pyarrow as pa
-
     rows = ["".join(rng.choice(["a", "b", " ", "é"]) for _ in range(rng.randrange(90))) for _ in range(50)] + ["", "x" * 5_000]
-    start, length, row, text = source_terms.word_pointers(pa.array(["skipped"] + rows)[1:])
-    order, fresh = source_terms.sort_words(start, length, text)
-    found = [text[start[k] : start[k] + length[k]].tobytes() for k in order]
-    assert found == sorted(w for r in rows for w in r.encode().split())
+    words = source_terms.Words(pa.array(["skipped", *rows])[1:])
+    text = [words.text[a : a + n].tobytes() for a, n in zip(words.start, words.length)]
+    assert text == [w.encode() for r in rows for w in r.split()]
+    assert words.row.tolist() == [k for k, r in enumerate(rows) for _ in r.split()]
+    order, fresh = words.sort()
+    found = [text[k] for k in order]
+    assert found == sorted(text)
     assert fresh.tolist() == [k == 0 or found[k] != found[k - 1] for k in range(len(found))]
     same = np.flatnonzero(~fresh)
     assert (order[same] > order[same - 1]).all()
-    assert [w.encode() for r in rows for w in r.split()] == [text[a : a + n].tobytes() for a, n in zip(start, length)]
-    assert row.tolist() == [k for k, r in enumerate(rows) for _ in r.split()]

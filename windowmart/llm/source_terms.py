@@ -7,8 +7,10 @@ at a time and sorting on only where slices are still equal. A run of equal
 words then tells how often, and in how many documents, each source uses the
 word. No word is copied before its run is counted.
 
-Counts of all shards are summed up by Spark, and word shares of sources are
-compared with those of their language and of one another in whole numbers.
+Shards send their counted words in blocks, one for each bucket of words; a
+bucket sorts the pointers into its blocks in the same way and sums up runs.
+Word shares of sources are then compared with those of their language and of
+one another in whole numbers.
 """
 
 from __future__ import annotations
@@ -21,122 +23,183 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowmart.llm.arrow import shards, stored, word_table
+from windowmart.llm.arrow import from_planes, mixed, planes, shards, stored, word_table
 
 LETTERS = np.frombuffer(word_table(b"abcdefghijklmnopqrstuvwxyz"), np.uint8)
 SPACE = 32
 SHARE = 1_000_000_000
-COUNTS = "lang string, source string, term string, n bigint, n_docs bigint"
-
-
-def word_pointers(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, length and row of every word in a text column without nulls, and the bytes they point into."""
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
-    first, last = int(offsets[0]), int(offsets[-1])
-    text = LETTERS[np.frombuffer(column.buffers()[2] or b"", np.uint8)[first:last]]
-    inside = text != SPACE
-    # A word begins behind a space or at the edge of a text, and ends likewise.
-    edge = np.zeros(len(text) + 1, bool)
-    edge[offsets - first] = True
-    begins, ends = edge[:-1].copy(), edge[1:].copy()
-    begins[1:] |= ~inside[:-1]
-    ends[:-1] |= ~inside[1:]
-    start = np.flatnonzero(inside & begins)
-    length = np.flatnonzero(inside & ends) + 1 - start
-    return start, length, np.searchsorted(offsets - first, start, "right") - 1, text
-
-
-def sort_words(start: np.ndarray, length: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Multikey quicksort: the order of the words, and at which places of it a new word begins.
-
-    Equal words keep the order of their pointers.
+BUCKET_BYTES = 64_000_000
+BLOCK = pa.schema(
+    [("bucket", pa.int64()), ("langs", pa.list_(pa.string())), ("sources", pa.list_(pa.string())), ("words", pa.binary())]
+    + [(k, pa.binary()) for k in ("groups", "n", "n_docs")]
+)
+
+
+class Words:
+    """Pointers to every word of a text column without nulls.
+
+    ``start`` and ``length`` place a word in ``text``, the bytes of all rows with
+    spaces for what is no letter; ``row`` is the row it belongs to.
     """
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    eight = np.ndarray(len(text) + 1, ">u8", padded, strides=(1,))
-
-    def symbol(words: np.ndarray, depth: int) -> np.ndarray:
-        """The bytes of each word from ``depth``, as a number; zeros behind its end."""
-        left = np.clip(length[words] - depth, 0, 8)
-        unused = (64 - 8 * left).astype(np.uint64)
-        key = eight[np.where(left > 0, start[words] + depth, len(text))].astype(np.uint64)
-        return np.where(left > 0, key >> unused % np.uint64(64) << unused % np.uint64(64), np.uint64(0))
-
-    every = np.arange(len(start))
-    key = symbol(every, 0)
-    order = np.argsort(key, kind="stable")
-    fresh = np.ones(len(start), bool)
-    fresh[1:] = key[order[1:]] != key[order[:-1]]
-    places, depth = every, 8
-    while len(places):
-        # Slices of equal words so far in which at least one word goes on.
-        part = np.cumsum(fresh[places]) - 1
-        longer = np.zeros(part[-1] + 1, bool)
-        longer[part[length[order[places]] > depth]] = True
-        places, part = places[longer[part]], part[longer[part]]
-        words = order[places]
-        key = symbol(words, depth)
-        again = np.lexsort((key, part))
-        order[places] = words[again]
-        fresh[places[1:]] |= np.diff(key[again]) != 0
-        depth += 8
-    return order, fresh
-
-
-def count_shard(group: np.ndarray, column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """Group, word, number of occurrences and of documents, for each word of each group of texts.
+
+    def __init__(self, column: pa.Array):
+        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+        first, last = int(offsets[0]), int(offsets[-1])
+        text = LETTERS[np.frombuffer(column.buffers()[2] or b"", np.uint8)[first:last]]
+        inside = text != SPACE
+        # A word begins behind a space or at the edge of a row, and ends likewise.
+        edge = np.zeros(len(text) + 1, bool)
+        edge[offsets - first] = True
+        begins, ends = edge[:-1].copy(), edge[1:].copy()
+        begins[1:] |= ~inside[:-1]
+        ends[:-1] |= ~inside[1:]
+        self.start = np.flatnonzero(inside & begins)
+        self.length = np.flatnonzero(inside & ends) + 1 - self.start
+        self.row = np.searchsorted(offsets - first, self.start, "right") - 1
+        self.text = text
+        # The eight bytes from every place, as a number.
+        self.eight = np.ndarray(len(text) + 1, ">u8", np.concatenate([text, np.zeros(8, np.uint8)]), strides=(1,))
+
+    def symbol(self, words: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+        """Up to eight bytes of each word from ``depth``, as a number; zeros behind its end."""
+        left = np.clip(self.length[words] - depth, 0, 8)
+        unused = (64 - 8 * np.maximum(left, 1)).astype(np.uint64)
+        key = self.eight[np.where(left > 0, self.start[words] + depth, 0)].astype(np.uint64)
+        return np.where(left > 0, key >> unused << unused, np.uint64(0))
+
+    def sort(self) -> tuple[np.ndarray, np.ndarray]:
+        """Multikey quicksort: the order of the words, and at which places of it a new word begins.
+
+        Equal words keep the order of their pointers.
+        """
+        places, depth = np.arange(len(self.start)), 8
+        key = self.symbol(places, 0)
+        order = np.argsort(key, kind="stable")
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = key[order[1:]] != key[order[:-1]]
+        while len(places):
+            # Slices of equal words so far in which at least one word goes on.
+            part = np.cumsum(fresh[places]) - 1
+            longer = np.zeros(part[-1] + 1, bool)
+            longer[part[self.length[order[places]] > depth]] = True
+            places, part = places[longer[part]], part[longer[part]]
+            words = order[places]
+            key = self.symbol(words, depth)
+            again = np.lexsort((key, part))
+            order[places] = words[again]
+            fresh[places[1:]] |= np.diff(key[again]) != 0
+            depth += 8
+        return order, fresh
+
+    def spread(self, words: np.ndarray) -> np.ndarray:
+        """A number for each word, the same wherever it occurs, from its first and last bytes and its length."""
+        length = self.length[words]
+        ends = self.symbol(words, 0) ^ mixed(self.symbol(words, np.maximum(length - 8, 0)) + length.astype(np.uint64))
+        return mixed(ends)
+
+    def joined(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the given words, each with a space behind it, and where each ends."""
+        size = self.length[words]
+        ends = np.cumsum(size + 1)
+        out = np.full(ends[-1] if len(ends) else 0, SPACE, np.uint8)
+        step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        out[np.repeat(ends - size - 1, size) + step] = self.text[np.repeat(self.start[words], size) + step]
+        return out, ends
+
+
+def count_words(group: np.ndarray, column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """One pointer for each word of each group of texts, and its number of occurrences and of texts.
 
     ``group`` must not fall from one text to the next.
     """
-    start, length, row, text = word_pointers(column)
-    order, fresh = sort_words(start, length, text)
-    row = row[order]
+    words = Words(column)
+    order, fresh = words.sort()
+    row = words.row[order]
     # Within a run of equal words the texts, and so their groups, are in order.
-    new_row = fresh.copy()
+    new_row, new_group = fresh.copy(), fresh.copy()
     new_row[1:] |= np.diff(row) != 0
-    new_group = fresh.copy()
     new_group[1:] |= np.diff(group[row]) != 0
     at = np.flatnonzero(new_group)
-    word, size = start[order[at]], length[order[at]]
-    ends = np.cumsum(size)
-    if not len(at):
-        return group[:0], pa.array([], pa.string()), at, at
-    letters = text[np.repeat(word - (ends - size), size) + np.arange(ends[-1])]
-    offsets = np.concatenate([[0], ends]).astype(np.int32)
-    terms = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    return group[row[at]], terms, np.diff(np.append(at, len(order))), np.add.reduceat(new_row.astype(np.int64), at)
+    n_docs = np.add.reduceat(new_row.astype(np.int64), at) if len(at) else at
+    return words, order[at], np.diff(np.append(at, len(order))), n_docs
+
+
+def blocks_of(part: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """Count the words of a shard (``lang, source, text``) and cut them up by bucket."""
+    table = pa.table(part).sort_by([("lang", "ascending"), ("source", "ascending")]).combine_chunks()
+    lang, source, text = (table[k].chunk(0).cast(pa.string()) for k in range(3))
+    new = np.ones(len(text), bool)
+    new[1:] = np.diff(lang.dictionary_encode().indices.to_numpy()) != 0
+    new[1:] |= np.diff(source.dictionary_encode().indices.to_numpy()) != 0
+    group, first = np.cumsum(new) - 1, pa.array(np.flatnonzero(new))
+    names = {"langs": lang.take(first).to_pylist(), "sources": source.take(first).to_pylist()}
+    words, found, n, n_docs = count_words(group, text)
+    bucket = (words.spread(found) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    rows = []
+    for k in np.flatnonzero(np.diff(cuts)):
+        some = order[cuts[k] : cuts[k + 1]]
+        own = {"groups": planes(group[words.row[found[some]]]), "n": planes(n[some]), "n_docs": planes(n_docs[some])}
+        rows.append({"bucket": int(k), "words": words.joined(found[some])[0].tobytes(), **names, **own})
+    return pa.RecordBatch.from_pylist(rows, BLOCK)
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, n_docs`` over all ``docs``, and a row with a null term for each group of documents."""
+def sum_blocks(blocks: pa.Table, min_docs: int) -> pa.Table:
+    """Sum up the blocks of a bucket, and keep the words of at least ``min_docs`` documents of a language."""
+    words = Words(blocks["words"].combine_chunks())
+    groups, n, n_docs = (np.concatenate([from_planes(v, np.int64) for v in blocks[k].to_pylist()]) for k in ("groups", "n", "n_docs"))
+    names, code = [], []
+    for column in ("langs", "sources"):
+        lists = blocks[column].combine_chunks()
+        coded = lists.flatten().dictionary_encode()
+        names.append(coded.dictionary)
+        place = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        code.append(coded.indices.to_numpy().astype(np.int64)[place[words.row] + groups])
+    order, fresh = words.sort()
+    in_lang = (np.cumsum(fresh) - 1) * len(names[0]) + code[0][order]
+    key, first, place = np.unique(in_lang * len(names[1]) + code[1][order], return_index=True, return_inverse=True)
+    # Sums stay far below 2^53, where doubles are exact.
+    each = np.bincount(place, n[order]).astype(np.int64)
+    _, once, whole = np.unique(key // len(names[1]), return_index=True, return_inverse=True)
+    docs = np.bincount(whole[place], n_docs[order])
+    kept = np.flatnonzero(docs[whole] >= min_docs)
+    joined, ends = words.joined(order[first[kept]])
+    spaced = pa.Array.from_buffers(pa.string(), len(kept), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(joined)])
+    new = np.zeros(len(key), np.int64)
+    new[once] = 1
+    return pa.table(
+        {
+            "lang": names[0].take(pa.array(key[kept] // len(names[1]) % len(names[0]))),
+            "source": names[1].take(pa.array(key[kept] % len(names[1]))),
+            "term": pc.ascii_rtrim(spaced, " "),
+            "n": each[kept],
+            "in_lang": np.bincount(whole, each).astype(np.int64)[whole[kept]],
+            "new_term": new[kept],
+        }
+    )
+
+
+def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """How often each source uses each word that occurs in at least ``min_docs`` documents of its language.
+
+    Returns ``lang, source, term, n, in_lang, new_term``: ``in_lang`` is the count in
+    the whole language, and ``new_term`` is 1 in one row of each word of a language.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in shards(batch, 2, size=16_000_000, rows=10_000):
-                part = pa.table(part).sort_by([("lang", "ascending"), ("source", "ascending")]).combine_chunks()
-                lang, source, text = (part[k].chunk(0).cast(pa.string()) for k in range(3))
-                new = np.ones(len(text), bool)
-                for names in (lang, source):
-                    code = names.dictionary_encode().indices.to_numpy()
-                    new[1:] |= np.diff(code) != 0
-                group = np.cumsum(new) - 1
-                found, terms, n, n_docs = count_shard(group, text)
-                first = np.flatnonzero(new)
-                none = np.zeros(len(first), np.int64)
-                at = pa.array(np.concatenate([first[found], first]))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pc.take(lang, at),
-                        pc.take(source, at),
-                        pa.concat_arrays([terms, pa.nulls(len(first), pa.string())]),
-                        pa.array(np.concatenate([n, none])),
-                        pa.array(np.concatenate([n_docs, none])),
-                    ],
-                    ["lang", "source", "term", "n", "n_docs"],
-                )
-
-    rows = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counted = rows.mapInArrow(count, COUNTS)
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+                yield blocks_of(part, buckets)
+
+    blocks = docs.select("lang", "source", "text").mapInArrow(
+        count, "bucket bigint, langs array<string>, sources array<string>, words binary, groups binary, n binary, n_docs binary"
+    )
+    return blocks.groupBy("bucket").applyInArrow(
+        lambda rows: sum_blocks(rows, min_docs), "lang string, source string, term string, n bigint, in_lang bigint, new_term bigint"
+    )
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -190,30 +253,19 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200,
     counts as an empty one. Repeated rows count each, a source without words
     is compared like any other, and other columns are ignored.
     """
-    every_source = Window.partitionBy("lang", "term")
-    counts = count_terms(docs).withColumns(
-        {
-            "in_docs": F.sum("n_docs").over(every_source),
-            "in_lang": F.sum("n").over(every_source),
-            "once": (F.row_number().over(every_source.orderBy("source")) == 1).cast("bigint"),
-        }
-    )
-    kept = stored(counts.where(F.col("term").isNull() | (F.col("in_docs") >= min_docs)), "terms")
-    word = F.col("term").isNotNull()
-    sources = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.sum(F.when(word, F.col("once")).otherwise(0)).alias("firsts"))
+    docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    kept = stored(count_terms(docs, min_docs), "terms")
+    totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.sum("new_term").alias("new_terms"))
+    sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").fillna(0)
     whole = Window.partitionBy("lang")
-    sources = sources.withColumns({"lang_total": F.sum("total").over(whole), "terms": F.sum("firsts").over(whole)})
-    sources = stored(sources.drop("firsts"), "sources")
-    shares = (
-        kept.where(word)
-        .join(sources, ["lang", "source"])
-        .select(
-            "lang",
-            "source",
-            "term",
-            share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
-            share(F.col("in_lang"), F.col("lang_total"), F.col("terms")).alias("q"),
-        )
+    sources = sources.withColumns({"lang_total": F.sum("total").over(whole), "terms": F.sum("new_terms").over(whole)})
+    sources = stored(sources.drop("new_terms"), "sources")
+    shares = kept.join(sources, ["lang", "source"]).select(
+        "lang",
+        "source",
+        "term",
+        share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
+        share(F.col("in_lang"), F.col("lang_total"), F.col("terms")).alias("q"),
     )
     by_value = (F.desc("value"), F.asc("item"))
     gap = F.col("p") - F.col("q")
