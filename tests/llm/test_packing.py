@@ -14,7 +14,7 @@ from windowmart.llm.packing import Limits
 
 def made_up_examples() -> list[tuple[int, str | None, str | None]]:
     rng = random.Random(6)
-    words = ["Hello", "l'été", "don't", "42nd", "<|endoftext|>", "東京", "...", "x" * 40]
+    words = ["Hello", "l'été", "don't", "42nd", "<|endoftext|>", "東京", "...", "x" * 40, "a\x1cb", "c\u00a0d", "e\u2003"]
     rows = [(k, " ".join(rng.choices(words, k=rng.randrange(40))), " ".join(rng.choices(words, k=rng.randrange(90)))) for k in range(250)]
     return rows + [(250, None, None), (251, "", ""), (252, "ask", None), (253, None, " ".join(words * 300))]
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowmart.llm.arrow import shards, texts
+from windowmart.llm.arrow import raw_texts, shards
 from windowmart.llm.token_counts import load_tokenizer, space_parts_tokens
 
-END = "\n"  # No stretch between spaces contains it.
+END = b"\n"  # No stretch between spaces contains it.
+TOGETHER = 20_000
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,9 @@ class Encoder(dict):
     def __init__(self, vocabulary: str, end: int, limit: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.end, self.limit = load_tokenizer(vocabulary), end, limit
-        self.split = str.split if space_parts_tokens(self.tokenizer) else lambda text: [text] if text else []
+        parted = space_parts_tokens(self.tokenizer)
+        self.split = bytes.split if parted else lambda text: [text] if text else []
+        self.together = 100 if parted else 1
         self._empty()
 
     def _empty(self) -> None:
@@ -58,15 +62,22 @@ class Encoder(dict):
         self.pool = np.array([self.end], np.uint32)
         self.size = np.ones(1, np.int64)
 
-    def _add(self, new: list[str]) -> None:
-        for k in range(0, len(new), 20_000):
-            part = new[k : k + 20_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            self.update(zip(part, range(len(self), len(self) + len(part)), strict=True))
-            self.size = np.append(self.size, np.fromiter(map(len, ids), np.int64, len(ids)))
-            self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(ids), np.uint32))
-
-    def encode(self, prompts: list[str], rows: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _add(self, new: list[bytes]) -> None:
+        """Encode new stretches, some at a time in one text; offsets tell their tokens apart."""
+        pools, sizes = [self.pool], [self.size]
+        for k in range(0, len(new), TOGETHER):
+            last = min(k + TOGETHER, len(new))
+            part = [b" ".join(new[j : min(j + self.together, last)]).decode("utf-8", "replace") for j in range(k, last, self.together)]
+            for joined, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
+                words = joined.split(" ") if self.together > 1 else [joined]
+                begins = np.cumsum([0] + [len(w) + 1 for w in words])
+                starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64)
+                pools.append(np.array(found.ids, np.uint32))
+                sizes.append(np.diff(np.searchsorted(starts, begins)))
+        self.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
+        self.pool, self.size = np.concatenate(pools), np.concatenate(sizes)
+
+    def encode(self, prompts: list[bytes], rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all examples in one row, and the tokens of each example and of its prompt.
 
         An example is its prompt, its text and the end id.
@@ -166,7 +177,7 @@ def pack(
         sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in shards(batch, 1):
-                ids, tokens, head = encoder.encode(texts(part.column(2)), texts(part.column(1)))
+                ids, tokens, head = encoder.encode(raw_texts(part.column(2)), raw_texts(part.column(1)))
                 begin = np.cumsum(tokens) - tokens
                 row, start, length, number, offset = [], [], [], [], []
                 for filled in fill_sequences(tokens, head, limits):
