@@ -28,7 +28,7 @@ from windowmart.llm.arrow import from_planes, mixed, planes, shards, stored, wor
 LETTERS = np.frombuffer(word_table(b"abcdefghijklmnopqrstuvwxyz"), np.uint8)
 SPACE = 32
 SHARE = 1_000_000_000
-BUCKET_BYTES = 64_000_000
+BUCKET_BYTES = 24_000_000
 BLOCK = pa.schema(
     [("bucket", pa.int64()), ("langs", pa.list_(pa.string())), ("sources", pa.list_(pa.string())), ("words", pa.binary())]
     + [(k, pa.binary()) for k in ("groups", "n", "n_docs")]
