@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 from operator import itemgetter
 
 import numpy as np
@@ -41,7 +41,15 @@ class Limits:
     loss_tokens: int = 4096
 
 
-class Encoder(dict):
+class Numbers(dict):
+    """Numbers stretches of text in the order of their first sight."""
+
+    def __missing__(self, stretch: bytes) -> int:
+        self[stretch] = number = len(self)
+        return number
+
+
+class Encoder:
     """Token ids of texts, put together from those of the stretches between spaces.
 
     Each distinct stretch is encoded once and kept in a pool of bounded size.
@@ -49,7 +57,6 @@ class Encoder(dict):
     """
 
     def __init__(self, vocabulary: str, end: int, limit: int = 1_000_000):
-        super().__init__()
         self.tokenizer, self.end, self.limit = load_tokenizer(vocabulary), end, limit
         parted = space_parts_tokens(self.tokenizer)
         self.split = bytes.split if parted else lambda text: [text] if text else []
@@ -57,10 +64,8 @@ class Encoder(dict):
         self._empty()
 
     def _empty(self) -> None:
-        self.clear()
-        self[END] = 0
-        self.pool = np.array([self.end], np.uint32)
-        self.size = np.ones(1, np.int64)
+        self.numbers = Numbers({END: 0})
+        self.pool, self.size = np.array([self.end], np.uint32), np.ones(1, np.int64)
 
     def _add(self, new: list[bytes]) -> None:
         """Encode new stretches, some at a time in one text; offsets tell their tokens apart."""
@@ -71,10 +76,9 @@ class Encoder(dict):
             for joined, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
                 words = joined.split(" ") if self.together > 1 else [joined]
                 begins = np.cumsum([0] + [len(w) + 1 for w in words])
-                starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64)
+                starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
                 pools.append(np.array(found.ids, np.uint32))
                 sizes.append(np.diff(np.searchsorted(starts, begins)))
-        self.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
         self.pool, self.size = np.concatenate(pools), np.concatenate(sizes)
 
     def encode(self, prompts: list[bytes], rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,20 +86,26 @@ class Encoder(dict):
 
         An example is its prompt, its text and the end id.
         """
-        if len(self) > self.limit:
+        if len(self.numbers) > self.limit:
             self._empty()
-        heads = [self.split(p) for p in prompts]
-        words = [h + self.split(t) + [END] for h, t in zip(heads, rows, strict=True)]
-        self._add(list(set().union(*words) - self.keys()))
-        number = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
+        heads, words = [], []
+        for prompt, text in zip(prompts, rows, strict=True):
+            own = self.split(prompt)
+            heads.append(len(own))
+            own += self.split(text)
+            own.append(END)
+            words.append(own)
+        stop = np.cumsum([len(w) for w in words])
+        start = np.append(0, stop[:-1])
+        known = len(self.numbers)
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, int(stop[-1]))
+        self._add(list(islice(self.numbers, known, None)))
         size = self.size[number]
         ends = np.cumsum(size)
         first = (np.cumsum(self.size) - self.size)[number]
         ids = self.pool[np.repeat(first - (ends - size), size) + np.arange(ends[-1])]
-        before = np.concatenate([[0], ends])
-        stop = np.cumsum([len(w) for w in words])
-        start = stop - [len(w) for w in words]
-        return ids, before[stop] - before[start], before[start + [len(h) for h in heads]] - before[start]
+        before = np.append(0, ends)
+        return ids, before[stop] - before[start], before[start + heads] - before[start]
 
 
 Piece = tuple[int, int, int]  # Example, first token in it, number of tokens.
@@ -103,32 +113,35 @@ Piece = tuple[int, int, int]  # Example, first token in it, number of tokens.
 
 def fill_sequences(tokens: np.ndarray, prompt: np.ndarray, limits: Limits) -> Iterator[list[Piece]]:
     """Pack examples of the given numbers of tokens, the first ``prompt`` of which bear no loss."""
-    room_for = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-    placed = np.zeros(len(tokens), np.int64)
-    waiting = np.flatnonzero(tokens > 0)
-    while len(waiting):
-        room, pieces = room_for.copy(), []
-        while len(waiting) and room[0] >= 1 and room[1] >= 1:
-            left = (tokens - placed)[waiting]
-            free = np.maximum(prompt - placed, 0)[waiting]
-            need = np.stack([left, np.ones(len(left)), left - free])
-            fits = (need <= room[:, None]).all(0)
-            if fits.any():
-                likeness = (room / room_for**2) @ need
-                k = int(np.argmax(np.where(fits, likeness, -1)))
-                n = int(left[k])
+    most = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
+    # What is left of each example, in the same three respects.
+    need = np.stack([tokens, np.ones(len(tokens)), tokens - prompt]).astype(float)
+    names = np.arange(len(tokens))
+    waiting = len(tokens)
+    while waiting:
+        room, pieces = most.copy(), []
+        while waiting and room[0] >= 1 and room[1] >= 1:
+            fits = (need[0] <= room[0]) & (need[2] <= room[2])
+            likeness = np.where(fits, (room / most**2) @ need, -1)
+            k = int(likeness.argmax())
+            if fits[k]:
+                n = int(need[0, k])
             else:
-                most = np.minimum(np.minimum(left, room[0]), free + room[2]).astype(np.int64)
-                k = int(np.argmax(most))
-                n = int(most[k])
+                part = np.minimum(np.minimum(need[0], room[0]), need[0] - need[2] + room[2])
+                k = int(part.argmax())
+                n = int(part[k])
                 if not n:
                     break
-            one = int(waiting[k])
-            pieces.append((one, int(placed[one]), n))
-            room -= [n, 1, max(0, n - int(free[k]))]
-            placed[one] += n
-            if placed[one] == tokens[one]:
-                waiting = np.delete(waiting, k)
+            one = int(names[k])
+            pieces.append((one, int(tokens[one] - need[0, k]), n))
+            loss = max(0.0, n - (need[0, k] - need[2, k]))
+            room -= [n, 1, loss]
+            need[:, k] -= [n, 0, loss]
+            if not need[0, k]:
+                # The last of the waiting examples takes its place.
+                waiting -= 1
+                need[:, k], names[k] = need[:, waiting], names[waiting]
+                need, names = need[:, :waiting], names[:waiting]
         yield pieces
 
 
