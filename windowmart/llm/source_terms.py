@@ -191,7 +191,7 @@ def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in shards(batch, 2, size=16_000_000, rows=10_000):
+            for part in shards(batch, 2, size=8_000_000, rows=10_000):
                 yield blocks_of(part, buckets)
 
     blocks = docs.select("lang", "source", "text").mapInArrow(
@@ -235,7 +235,7 @@ def compare_sources(shares: pa.Table, sources: pa.Table) -> pa.Table:
     return pa.table({"lang": lang, "source": names.take(pa.array(one)), "item": names.take(pa.array(other)), "value": total[one, other]})
 
 
-def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, slice_rows: int = 500_000) -> DataFrame:
+def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, slice_rows: int = 250_000) -> DataFrame:
     """How far each source of ``docs`` (``lang, source, text``) is from the others, and by which words.
 
     Words are runs of letters (A-Z in lower case) and non-ASCII characters.
