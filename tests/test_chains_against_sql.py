@@ -15,6 +15,8 @@ PAIRS = [
     (chains.mid_chain_anchored_backfill, chains.MID_CHAIN_ANCHORED_BACKFILL_SQL),
     (chains.forward_cascade_run, chains.FORWARD_CASCADE_RUN_SQL),
     (chains.rolling_revenue_build, chains.ROLLING_REVENUE_BUILD_SQL),
+    (chains.weekly_batch_run, chains.WEEKLY_BATCH_RUN_SQL),
+    (chains.activity_and_revenue_build, chains.ACTIVITY_AND_REVENUE_BUILD_SQL),
     (chains.event_fixes_merge, chains.EVENT_FIXES_MERGE_SQL),
     (chains.incremental_range_replace, chains.INCREMENTAL_RANGE_REPLACE_SQL),
     (chains.touched_days_detection, chains.TOUCHED_DAYS_DETECTION_SQL),

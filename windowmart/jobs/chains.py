@@ -15,10 +15,15 @@ from windowmart.plans.chains import (
     AVG_COLUMNS,
     BEGIN,
     COUNT_COLUMNS,
+    DAY,
     EVENT_COLUMNS,
+    TRAILING_COLUMNS,
+    Chain,
+    activity_and_revenue_chain,
     device_chain_as_described,
     device_chain_as_written,
     revenue_chain,
+    weekly_device_chain,
 )
 from windowmart.sources.sinks import Warehouse
 from windowmart.sources.tables import read_table
@@ -153,6 +158,56 @@ GROUP BY 1
 """
 
 
+def weekly_batch_run(
+    spark: SparkSession, data_dir: str, start: dt.date = D(2025, 12, 29), end: dt.date = D(2026, 4, 6)
+) -> DataFrame:
+    """Build the seven-row average in week batches over a range of whole weeks.
+
+    The upstream is built up to the last day that the last week reads.
+    """
+    chain = weekly_device_chain(_events(spark, data_dir))
+    weekly = chain.models[-1]
+    wh = Warehouse.fresh(spark, "weekly")
+    read_to = end + dt.timedelta(days=weekly.ahead(weekly.inputs[0]))
+    for upstream in chain.models[:-1]:
+        runner.run_range(chain, wh, upstream.name, BEGIN, read_to)
+    runner.run_range(chain, wh, weekly.name, start, end)
+    return wh.read(weekly.name).select(*AVG_COLUMNS)
+
+
+WEEKLY_BATCH_RUN_SQL = f"""
+WITH d AS ({devices.DEVICE_DAILY_COUNT_SQL}),
+w AS (SELECT CAST(m AS DATE) AS monday FROM range(DATE '2025-12-29', DATE '2026-04-06', INTERVAL 7 DAY) r(m)),
+a AS (SELECT monday, device_id, activity_date,
+             avg(CAST(event_count AS DOUBLE)) OVER (PARTITION BY monday, device_id ORDER BY activity_date
+                                                    ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS event_count_7d_avg
+      FROM w JOIN d ON activity_date >= monday - 6 AND activity_date < monday + 8)
+SELECT device_id, activity_date, event_count_7d_avg FROM a
+WHERE activity_date >= monday AND activity_date < monday + 7
+"""
+
+
+def activity_and_revenue_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land events and orders by day, then build trailing activity and revenue side by side."""
+    chain = activity_and_revenue_chain(_events(spark, data_dir), read_table(spark, data_dir, "raw_orders"))
+    wh = Warehouse.fresh(spark, "activity")
+    runner.build_all(chain, wh, *SPAN)
+    return wh.read("activity_and_revenue").select(*TRAILING_COLUMNS)
+
+
+ACTIVITY_AND_REVENUE_BUILD_SQL = """
+WITH e AS (SELECT CAST(event_at AS DATE) AS day, count(*) AS n FROM raw_events
+           WHERE event_at >= TIMESTAMP '2026-01-01' AND event_at < TIMESTAMP '2026-04-01' GROUP BY 1),
+o AS (SELECT order_date AS day, sum(amount) AS s FROM raw_orders
+      WHERE order_date >= DATE '2026-01-01' AND order_date < DATE '2026-04-01' GROUP BY 1),
+d AS (SELECT day FROM e UNION SELECT day FROM o)
+SELECT day AS activity_date,
+       CAST(coalesce((SELECT sum(n) FROM e WHERE e.day BETWEEN d.day - 2 AND d.day), 0) AS BIGINT) AS events_3d,
+       CAST((SELECT sum(s) FROM o WHERE o.day BETWEEN d.day - 6 AND d.day) AS DECIMAL(18,2)) AS revenue_7d
+FROM d
+"""
+
+
 # -- late corrections --------------------------------------------------------
 
 CORRECTED_EVENTS_SQL = """
@@ -166,17 +221,18 @@ SELECT event_id, event_at, device_id, event_type FROM lf WHERE op = 'upsert'
 """
 
 
-def _touched(spark: SparkSession, data_dir: str) -> list[dt.date]:
-    """Touched days on the driver; at most one per calendar day of the span."""
-    days = touched_days(_events(spark, data_dir), _fixes(spark, data_dir), BEGIN)
-    return sorted(r["day"] for r in days.select("day").collect())
-
+def merge_fixes(spark: SparkSession, data_dir: str, chain: Chain, wh: Warehouse) -> list[dt.date]:
+    """Apply the latest corrections to the landed ``events_daily``; return the days they touch.
 
-def merge_fixes(spark: SparkSession, data_dir: str, chain, wh: Warehouse) -> list[dt.date]:
-    """Rewrite the days of ``events_daily`` that corrections touch."""
-    touched = _touched(spark, data_dir)
-    fixed = chain.with_source("raw_events", corrected_events(_events(spark, data_dir), _fixes(spark, data_dir)))
-    runner.build_days(fixed, wh, "events_daily", touched)
+    Only the ids and times of landed rows are read to find the touched days,
+    and only these days are read whole and rewritten. The raw files are not
+    read again.
+    """
+    landed, fixes = wh.read("events_daily"), _fixes(spark, data_dir)
+    # At most one row for each calendar day.
+    touched = sorted(r["day"] for r in touched_days(landed, fixes, BEGIN).select("day").collect())
+    corrected = corrected_events(landed.where(F.col(DAY).isin(touched)), fixes)
+    runner.build_days(chain.with_source("raw_events", corrected), wh, "events_daily", touched)
     return touched
 
 
@@ -275,9 +331,8 @@ def _repaired(spark: SparkSession, data_dir: str) -> Warehouse:
     chain = device_chain_as_described(_events(spark, data_dir))
     wh = Warehouse.fresh(spark, "repair")
     runner.build_all(chain, wh, *SPAN)
-    touched = _touched(spark, data_dir)
-    fixed = chain.with_source("raw_events", corrected_events(_events(spark, data_dir), _fixes(spark, data_dir)))
-    runner.repair(fixed, wh, "events_daily", touched)
+    touched = merge_fixes(spark, data_dir, chain, wh)
+    runner.repair_downstream(chain, wh, "events_daily", touched)
     return wh
 
 

@@ -12,7 +12,7 @@ from windowmart.functions.windows import Widen, batch_window
 from windowmart.operators import marts, quality
 from windowmart.operators.reads import join_in_window
 from windowmart.sources.sinks import Warehouse
-from windowmart.sources.tables import read_table
+from windowmart.sources.tables import read_table, table_path
 
 ORDERS_BEGIN = dt.date(2026, 1, 1)
 
@@ -102,6 +102,43 @@ def customer_order_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_ORDER_MARTS_BUILD_SQL = FCT_ORDERS_SQL
 
 
+def build_newest_marts(wh: Warehouse, raw_customers: str, raw_orders: str) -> DataFrame:
+    """The marts with one row per customer and one per order; returns the stored fact rows.
+
+    ``raw_customers`` and ``raw_orders`` name the exports as SQL does. Staging
+    views pick the newest version of each id, and the dimension and fact table
+    are built from them and replaced in full.
+    """
+    customers = marts.newest_version_sql(raw_customers, "id", ["first_name", "last_name", "email"], "updated_at")
+    orders = marts.newest_version_sql(raw_orders, "id", ["customer_id", "order_date", "status", "amount"], "updated_at")
+    wh.create_view("stg_customers", f"SELECT id AS customer_id, first_name, last_name, email FROM ({customers})")
+    wh.create_view("stg_orders", f"SELECT id AS order_id, customer_id, order_date, status, amount FROM ({orders})")
+    wh.replace_table("dim_customers", marts.customer_dimension(wh.read("stg_customers")))
+    wh.replace_table("fct_orders", marts.order_facts(wh.read("stg_orders"), wh.read("dim_customers")))
+    return wh.read("fct_orders")
+
+
+def customer_order_marts_as_described(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts from the newest version of each exported row; return the fact table."""
+    exports = [f"parquet.`{table_path(data_dir, name)}`" for name in ("raw_customers", "raw_orders")]
+    return build_newest_marts(Warehouse.fresh(spark, "newest"), *exports)
+
+
+_NEWEST_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, {order}) AS rn FROM {table})
+WHERE rn = 1
+"""
+CUSTOMER_ORDER_MARTS_AS_DESCRIBED_SQL = f"""
+WITH c AS ({_NEWEST_SQL.format(table="raw_customers", order=", ".join(
+    f"{k} DESC NULLS LAST" for k in ("first_name", "last_name", "email")))}),
+o AS ({_NEWEST_SQL.format(table="raw_orders", order=", ".join(
+    f"{k} DESC NULLS LAST" for k in ("customer_id", "order_date", "status", "amount")))})
+SELECT o.id AS order_id, o.customer_id, c.first_name || ' ' || c.last_name AS customer_name,
+       o.order_date, o.status, o.amount
+FROM o LEFT JOIN c ON o.customer_id = c.id
+"""
+
+
 def view_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staged customers as the view ``stg_customers`` and read it by name.
 
@@ -226,6 +263,10 @@ def additive_change_rebuild(spark: SparkSession, data_dir: str, schema: str = "s
         lambda t: marts.add_email_lower(marts.stage_customers(t["raw_customers"])),
     )
     wh = build_isolated(spark, data_dir, ["stg_customers"], schema, changed)
+    # The few objects of one schema.
+    landed = {r["object_name"]: r["kind"] for r in list_isolated(wh).collect()}
+    if landed != {**dict.fromkeys(SEEDS, "seed"), "stg_customers": "model"}:
+        raise RuntimeError(f"schema {schema!r} should hold both seeds and stg_customers only, not {landed}")
     return wh.read("stg_customers")
 
 

@@ -18,6 +18,18 @@ def stage_customers(raw: DataFrame) -> DataFrame:
     )
 
 
+def newest_version_sql(table: str, key: str, columns: list[str], version: str) -> str:
+    """SQL for one row per ``key`` of ``table``: the one with the largest ``version``.
+
+    Among ties the greatest row stays, comparing ``columns`` left to right with
+    nulls lowest. This is one aggregate over whole rows, so the order of the
+    rows has no effect and no older version fills a null.
+    """
+    row = ", ".join([version, *columns])
+    kept = ", ".join(f"newest.{c} AS {c}" for c in columns)
+    return f"SELECT {key}, {kept} FROM (SELECT {key}, max(struct({row})) AS newest FROM {table} GROUP BY {key})"
+
+
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Rename ``id`` to ``order_id``; keep customer, date, status and amount."""
     return raw.select(

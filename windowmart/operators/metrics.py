@@ -157,6 +157,26 @@ def fanned_trailing_sum(
     return result.select(*cols)
 
 
+def trailing_side_by_side(
+    parts: Sequence[tuple[DataFrame, str, int]], day: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Trailing sums of several daily tables in one table, each over its own number of days.
+
+    A part is ``(df, value, back)``, where ``df`` has one row per ``day``; its
+    ``value`` is summed over ``[d - back, d]``. A day is kept if any part has a
+    row on it. The parts are stacked, not joined, so none can multiply or hide
+    the rows of another; a part without rows in a day's window gives null.
+    """
+    stacked = None
+    for df, value, back in parts:
+        fanned = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(back))).alias("_offset")).select(
+            *keys, F.date_add(day, F.col("_offset")).alias(day), (F.col("_offset") == 0).alias("_own"), value
+        )
+        stacked = fanned if stacked is None else stacked.unionByName(fanned, allowMissingColumns=True)
+    sums = [F.sum(value).alias(value) for _, value, _ in parts]
+    return stacked.groupBy(*keys, day).agg(F.max("_own").alias("_own"), *sums).where("_own").drop("_own")
+
+
 def activity_streaks(
     df: DataFrame,
     keys: Sequence[str],

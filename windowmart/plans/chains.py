@@ -15,7 +15,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowmart.functions.windows import BACK, FORWARD, NO_WIDEN, Widen, resolve
+from windowmart.functions.windows import BACK, FORWARD, NO_WIDEN, Override, Widen, resolve
 from windowmart.operators import metrics
 
 DAY = "batch_date"
@@ -35,6 +35,9 @@ class Model:
     inside its declared window, so a whole range can be computed at once
     and clipped. Models whose result depends on how rows are batched (a
     row-count frame) set it to False and are evaluated per batch.
+
+    ``batch_days`` is the length of a batch: 1, or 7 for weeks that start on
+    Monday. All days of a batch share one widened window.
     """
 
     name: str
@@ -45,6 +48,7 @@ class Model:
     widen: Widen = NO_WIDEN
     begin: dt.date | None = None
     range_exact: bool = True
+    batch_days: int = 1
 
     def back(self, upstream: str) -> int:
         return resolve(self.widen, upstream, BACK)
@@ -65,7 +69,8 @@ class Chain:
         raise KeyError(f"no model {name!r} in the chain")
 
     def layer(self, name: str) -> int:
-        return [m.name for m in self.models].index(name) + 1
+        """One for a model that reads raw sources only, else one more than its highest input."""
+        return 1 + max((self.layer(i) for i in self.model(name).inputs if i not in self.sources), default=0)
 
     def with_source(self, name: str, df: DataFrame) -> Chain:
         return replace(self, sources={**self.sources, name: df})
@@ -189,6 +194,27 @@ def device_chain_as_described(raw_events: DataFrame) -> Chain:
     )
 
 
+def weekly_device_chain(raw_events: DataFrame) -> Chain:
+    """Land events, count per device and day, then the seven-row average in week batches.
+
+    A week reads its upstream from six days before to one day behind it, so
+    an average never counts rows outside that window, even if fewer than
+    seven are left.
+    """
+    upstream = device_chain_as_written(raw_events)
+    weekly = Model(
+        "device_weekly_avg",
+        ("device_daily_count",),
+        _seven_rows,
+        AVG_COLUMNS,
+        {"device_daily_count": "activity_date"},
+        Widen(lookback=6, lookahead=1),
+        range_exact=False,
+        batch_days=7,
+    )
+    return Chain((*upstream.models[:2], weekly), upstream.sources)
+
+
 ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "amount")
 
 
@@ -210,18 +236,21 @@ def _rolling_revenue(inputs: Mapping[str, DataFrame], keys: Sequence[str]) -> Da
     return rolled.withColumn(DAY, F.col("order_date"))
 
 
+ORDERS_DAILY = Model(
+    "orders_daily",
+    ("raw_orders",),
+    _land_orders,
+    ORDER_COLUMNS,
+    {"raw_orders": "order_date"},
+    begin=BEGIN,
+)
+
+
 def revenue_chain(raw_orders: DataFrame) -> Chain:
     """Land orders by day, then seven-day trailing revenue read six days back."""
     return Chain(
         (
-            Model(
-                "orders_daily",
-                ("raw_orders",),
-                _land_orders,
-                ORDER_COLUMNS,
-                {"raw_orders": "order_date"},
-                begin=BEGIN,
-            ),
+            ORDERS_DAILY,
             Model(
                 "rolling_7d_revenue",
                 ("orders_daily",),
@@ -234,3 +263,36 @@ def revenue_chain(raw_orders: DataFrame) -> Chain:
         ),
         {"raw_orders": raw_orders},
     )
+
+
+TRAILING_COLUMNS = ("activity_date", "events_3d", "revenue_7d")
+
+
+def _trailing_activity_and_revenue(inputs: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    events = inputs["events_daily"].groupBy(*keys, DAY).agg(F.count(F.lit(1)).alias("events_3d"))
+    revenue = inputs["orders_daily"].groupBy(*keys, DAY).agg(F.sum("amount").alias("revenue_7d"))
+    both = metrics.trailing_side_by_side([(events, "events_3d", 2), (revenue, "revenue_7d", 6)], DAY, keys)
+    return both.select(
+        *keys,
+        F.col(DAY).alias("activity_date"),
+        F.coalesce("events_3d", F.lit(0)).alias("events_3d"),
+        F.col("revenue_7d").cast("decimal(18,2)").alias("revenue_7d"),
+        DAY,
+    )
+
+
+def activity_and_revenue_chain(raw_events: DataFrame, raw_orders: DataFrame) -> Chain:
+    """Land events and orders, then one daily table that reads both.
+
+    It reads orders six days back and, by an override, events only two.
+    """
+    both = Model(
+        "activity_and_revenue",
+        ("events_daily", "orders_daily"),
+        _trailing_activity_and_revenue,
+        TRAILING_COLUMNS,
+        {"events_daily": "event_at", "orders_daily": "order_date"},
+        Widen(lookback=6, lookahead=0, overrides=(Override("events_daily", lookback=2),)),
+        begin=BEGIN,
+    )
+    return Chain((EVENTS_DAILY, ORDERS_DAILY, both), {"raw_events": raw_events, "raw_orders": raw_orders})

@@ -28,6 +28,7 @@ from windowmart.sources.sinks import Warehouse, day_span
 
 BATCH = "_batch"
 RUN_LOG = "run_log"
+MONDAY = dt.date(1970, 1, 5)
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,20 @@ def _day_filter(col, days: list[dt.date]):
     return cond
 
 
+def _batch_start(model: Model, day: dt.date) -> dt.date:
+    """First day of the batch that owns ``day``; weeks start on Monday."""
+    return day - dt.timedelta(days=(day - MONDAY).days % model.batch_days)
+
+
+def _reading_batches(model: Model, back: int, ahead: int):
+    """Starts of all batches whose widened window holds the day of a row."""
+    size = model.batch_days
+    starts = F.sequence(F.date_sub("_in_day", ahead + size - 1), F.date_add("_in_day", back))
+    if size == 1:
+        return starts
+    return F.filter(starts, lambda day: F.pmod(F.date_diff(day, F.lit(MONDAY)), F.lit(size)) == 0)
+
+
 def _read_input(chain: Chain, wh: Warehouse, model: Model, upstream: str, out_days: list[dt.date]) -> DataFrame:
     """Rows of one input on the days the rebuilt days read, with their day."""
     back, ahead = model.back(upstream), model.ahead(upstream)
@@ -74,9 +89,15 @@ def _read_input(chain: Chain, wh: Warehouse, model: Model, upstream: str, out_da
 
 
 def build_days(chain: Chain, wh: Warehouse, name: str, days: Iterable[dt.date]) -> RunLogEntry:
-    """Rebuild exactly ``days`` of one model from its stored or raw inputs."""
+    """Rebuild exactly ``days`` of one model from its stored or raw inputs.
+
+    Of a model with batches of several days, all days of each batch are
+    rebuilt that owns one of ``days``.
+    """
     model = chain.model(name)
-    days = sorted({d for d in days if model.begin is None or d >= model.begin})
+    starts = sorted({_batch_start(model, d) for d in days if model.begin is None or d >= model.begin})
+    days = [d for s in starts for d in day_span(s, s + dt.timedelta(days=model.batch_days))]
+    days = [d for d in days if model.begin is None or d >= model.begin]
     layer = chain.layer(name)
     if not days:
         return RunLogEntry(name, layer, None, None, 0, 0)
@@ -86,21 +107,17 @@ def build_days(chain: Chain, wh: Warehouse, name: str, days: Iterable[dt.date])
         rows = _read_input(chain, wh, model, upstream, days)
         if not model.range_exact:
             back, ahead = model.back(upstream), model.ahead(upstream)
-            tagged = rows.select(
-                "*",
-                F.explode(
-                    F.sequence(F.date_sub("_in_day", ahead), F.date_add("_in_day", back))
-                ).alias(BATCH),
-            )
-            rows = tagged.where(_day_filter(F.col(BATCH), days))
+            tagged = rows.select("*", F.explode(_reading_batches(model, back, ahead)).alias(BATCH))
+            rows = tagged.where(_day_filter(F.col(BATCH), starts))
             keys = (BATCH,)
         inputs[upstream] = rows.drop("_in_day")
     out = model.build(inputs, keys)
     if keys:
-        out = out.where(F.col(DAY) == F.col(BATCH)).drop(BATCH)
+        own = F.col(DAY).between(F.col(BATCH), F.date_add(BATCH, model.batch_days - 1))
+        out = out.where(own).drop(BATCH)
     out = out.where(_day_filter(F.col(DAY), days)).select(*model.columns, DAY)
     result = wh.replace_days(name, out, days)
-    entry = RunLogEntry(name, layer, days[0], days[-1] + dt.timedelta(days=1), len(days), result.rows)
+    entry = RunLogEntry(name, layer, days[0], days[-1] + dt.timedelta(days=1), len(starts), result.rows)
     _log(wh, [entry])
     return entry
 
@@ -115,7 +132,7 @@ def _log(wh: Warehouse, entries: list[RunLogEntry]) -> None:
 
 
 def run_range(chain: Chain, wh: Warehouse, name: str, start: dt.date, end: dt.date) -> RunLogEntry:
-    """Build one model over ``[start, end)`` as independent day batches."""
+    """Build one model over ``[start, end)`` as independent batches."""
     return build_days(chain, wh, name, day_span(start, end))
 
 
@@ -136,10 +153,10 @@ def refresh_forward(chain: Chain, wh: Warehouse, entry: str, start: dt.date, end
     return [run_range(chain, wh, n, *ranges[n]) for n in chain.downstream(entry)]
 
 
-def repair(chain: Chain, wh: Warehouse, entry: str, touched: Iterable[dt.date]) -> list[RunLogEntry]:
-    """Rebuild every day of every model that reads a touched day of ``entry``."""
+def repair_downstream(chain: Chain, wh: Warehouse, entry: str, touched: Iterable[dt.date]) -> list[RunLogEntry]:
+    """Rebuild every day below ``entry`` that reads one of its ``touched`` days."""
     plan = repair_days(chain, entry, set(touched))
-    return [build_days(chain, wh, n, plan[n]) for n in chain.downstream(entry)]
+    return [build_days(chain, wh, n, plan[n]) for n in chain.downstream(entry) if n != entry]
 
 
 def read_log(wh: Warehouse) -> DataFrame:

@@ -33,7 +33,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windowmart.plans import runner
 from windowmart.plans.chains import DAY, Chain
-from windowmart.plans.ranges import repair_days
 from windowmart.session import fresh_name, session_conf
 from windowmart.sources.sinks import Warehouse
 
@@ -84,9 +83,7 @@ def refresh_batch(
     touched = land_batch(chain, wh, rows, stream_id, batch_id)
     if not touched:
         return []
-    entry = entry_model(chain).name
-    plan = repair_days(chain, entry, set(touched))
-    return [runner.build_days(chain, wh, name, plan[name]) for name in chain.downstream(entry) if name != entry]
+    return runner.repair_downstream(chain, wh, entry_model(chain).name, touched)
 
 
 def start_refresh(
