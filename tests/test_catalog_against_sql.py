@@ -9,6 +9,7 @@ from windowmart.jobs import catalog
 
 PAIRS = [
     (catalog.widening_resolution, catalog.WIDENING_RESOLUTION_SQL),
+    (catalog.table_freshness_report, catalog.TABLE_FRESHNESS_REPORT_SQL),
     (catalog.event_time_column_check, catalog.EVENT_TIME_COLUMN_CHECK_SQL),
     (catalog.schema_snapshot_diff, catalog.SCHEMA_SNAPSHOT_DIFF_SQL),
     (catalog.schema_change_history, catalog.SCHEMA_CHANGE_HISTORY_SQL),

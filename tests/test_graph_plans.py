@@ -14,6 +14,7 @@ import pytest
 
 from tests.oracle import duckdb_rows, multiset
 from windowmart.jobs import catalog
+from windowmart.plans import catalog as plan
 
 START, END = dt.date(2026, 1, 10), dt.date(2026, 1, 11)
 
@@ -295,3 +296,101 @@ def test_selective_rebuild_and_savings(spark, data_dir):
         ["selected", "cone", "saved", "saved_pct"],
         [(len(selected), len(cone), saved, pct)],
     )
+
+
+def _run_days(run: dict) -> set[dt.date]:
+    start, end = run["event_time_start"], run["event_time_end"]
+    if start is None or end is None:
+        return set()
+    return {start + dt.timedelta(days=k) for k in range((end - start).days)}
+
+
+def _stretches(days: set[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    starts = sorted(d for d in days if d - dt.timedelta(days=1) not in days)
+    ends = sorted(d + dt.timedelta(days=1) for d in days if d + dt.timedelta(days=1) not in days)
+    return list(zip(starts, ends))
+
+
+def _expected_unbuilt(configs: dict, layers: dict, runs: list[dict], end: dt.date) -> list[tuple]:
+    expected = []
+    for node, config in configs.items():
+        if config["materialized"] != "incremental" or config["begin"] is None:
+            continue
+        due = {config["begin"] + dt.timedelta(days=k) for k in range(max(0, (end - config["begin"]).days))}
+        own = [r for r in runs if r["node"] == node]
+        for r in own:
+            if r["status"] == "success":
+                due -= _run_days(r)
+        for start, stop in _stretches(due):
+            failed = sum(r["status"] == "error" and any(start <= d < stop for d in _run_days(r)) for r in own)
+            expected.append((node, start, stop, (stop - start).days, failed, layers.get(node)))
+    return expected
+
+
+UNBUILT = ["node", "range_start", "range_end", "days", "failed_runs", "layer"]
+
+
+def test_unbuilt_range_plan(spark, data_dir):
+    newest = _rows(data_dir, "SELECT max(event_at) AS m FROM raw_events")[0]["m"]
+    layers = {r["node"]: r["layer"] for r in catalog.node_layers(spark, data_dir).collect()}
+    runs = _rows(data_dir, "SELECT * FROM run_log")
+    expected = _expected_unbuilt(_configs(data_dir), layers, runs, newest.date() + dt.timedelta(days=1))
+    assert expected
+    _compare(catalog.unbuilt_range_plan(spark, data_dir), UNBUILT, expected)
+
+
+def test_unbuilt_ranges_between_overlapping_runs(spark):
+    # Made-up runs: overlapping, nested, before begin, behind the end, without bounds, inverted, and none at all.
+    begin, end = dt.date(2026, 1, 5), dt.date(2026, 1, 31)
+    spans = [(1, 3), (4, 8), (6, 7), (7, 10), (10, 11), (14, 20), (15, 16), (18, 21), (24, 24), (26, 25), (29, 40), (31, 33)]
+    runs = [("a", dt.date(2026, 1, 1) + dt.timedelta(s - 1), dt.date(2026, 1, 1) + dt.timedelta(e - 1), "success") for s, e in spans]
+    runs += [("a", None, dt.date(2026, 1, 30), "success"), ("a", dt.date(2026, 1, 10), dt.date(2026, 1, 13), "error")]
+    runs += [("a", dt.date(2026, 1, 22), dt.date(2026, 1, 23), "Success"), ("b", None, None, "error")]
+    nodes = [("a", "incremental", begin), ("b", "incremental", begin), ("c", "incremental", None), ("d", "table", begin), ("e", "incremental", end)]
+    names = ["node", "event_time_start", "event_time_end", "status"]
+    got = plan.unbuilt_ranges(
+        spark.createDataFrame(nodes, "node string, materialized string, begin date"),
+        spark.createDataFrame([("a", "b")], "parent string, child string"),
+        spark.createDataFrame(runs, "node string, event_time_start date, event_time_end date, status string"),
+        end,
+    )
+    configs = {n: {"materialized": m, "begin": b} for n, m, b in nodes}
+    expected = _expected_unbuilt(configs, {"a": 0, "b": 1}, [dict(zip(names, r)) for r in runs], end)
+    assert len(expected) == 3
+    _compare(got, UNBUILT, expected)
+
+
+RADIUS = ["node", "direct_consumers", "downstream_models", "downstream_depth", "source_seeds"]
+
+
+def _expected_radius(kinds: dict[str, str], edges: set[tuple[str, str]]) -> list[tuple]:
+    adj = defaultdict(set)
+    for p, c in edges:
+        adj[p].add(c)
+    below = {n: _reach(adj, n) for n in kinds}
+    return [
+        (
+            n,
+            len(adj[n] - {n}),
+            sum(kinds.get(m) == "model" for m in found),
+            max(found.values(), default=0),
+            sum(kinds[s] == "seed" and n in below[s] for s in kinds),
+        )
+        for n, found in below.items()
+    ]
+
+
+def test_blast_radius_report(spark, data_dir):
+    kinds = {n: c["kind"] for n, c in _configs(data_dir).items()}
+    _compare(catalog.blast_radius_report(spark, data_dir), RADIUS, _expected_radius(kinds, _edges(data_dir)))
+
+
+def test_blast_radius_with_cycles_and_shared_parents(spark):
+    # Made-up graph: a diamond, a cycle, an edge to itself, and a node that the catalog lacks.
+    edges = [("s", "a"), ("s", "b"), ("a", "c"), ("b", "c"), ("a", "c"), ("c", "d"), ("d", "a"), ("b", "b"), ("t", "x"), ("x", "b")]
+    kinds = {"s": "seed", "t": "seed", "a": "model", "b": "model", "c": "model", "d": "model", "alone": "model"}
+    got = plan.blast_radius(
+        spark.createDataFrame(list(kinds.items()), "node string, kind string"),
+        spark.createDataFrame(edges, "parent string, child string"),
+    )
+    _compare(got, RADIUS, _expected_radius(kinds, set(edges)))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowmart.plans import catalog, impact
+from windowmart.plans.graph import store
 from windowmart.sources.sinks import Warehouse
 from windowmart.sources.tables import read_table
 
@@ -87,6 +90,39 @@ def anchored_range_plan(
     return catalog.anchored_plan(_t(spark, data_dir, "node_configs"), _t(spark, data_dir, "node_edges"), start, end)
 
 
+def _end_of_events(spark: SparkSession, data_dir: str) -> dt.date | None:
+    """The day after the newest raw event; none without events."""
+    newest = _t(spark, data_dir, "raw_events").agg(F.max("event_at")).first()[0]
+    return None if newest is None else newest.date() + dt.timedelta(days=1)
+
+
+def unbuilt_range_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch-up backfill of the whole catalog: every range of due days that no successful run has built."""
+    tables = [_t(spark, data_dir, name) for name in ("node_configs", "node_edges", "run_log")]
+    return catalog.unbuilt_ranges(*tables, _end_of_events(spark, data_dir))
+
+
+def blast_radius_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much depends on every catalog node, and how many seeds feed it."""
+    return catalog.blast_radius(_t(spark, data_dir, "node_configs"), _t(spark, data_dir, "node_edges"))
+
+
+def table_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest landed day of every day table and its lag behind the newest raw event."""
+    return catalog.table_freshness(*[_t(spark, data_dir, name) for name in ("node_configs", "run_log", "raw_events")])
+
+
+TABLE_FRESHNESS_REPORT_SQL = """
+WITH r AS (SELECT node, max(event_time_end) - 1 AS newest_day FROM run_log
+           WHERE status = 'success' AND event_time_start < event_time_end GROUP BY 1),
+e AS (SELECT max(event_at) AS newest_event_at FROM raw_events)
+SELECT c.node, CAST(r.newest_day AS DATE) AS newest_day, e.newest_event_at,
+       date_diff('day', CAST(r.newest_day AS DATE), CAST(e.newest_event_at AS DATE)) AS lag_days
+FROM node_configs c LEFT JOIN r USING (node), e
+WHERE c.materialized = 'incremental' AND c.batch_size = 'day'
+"""
+
+
 def event_time_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental models whose event-time column is missing from their latest snapshot."""
     return catalog.event_time_problems(_t(spark, data_dir, "node_configs"), _t(spark, data_dir, "column_snapshots"))
@@ -236,18 +272,71 @@ def change_gate_check(spark: SparkSession, data_dir: str, mode: str = "diff") ->
 CHANGE_GATE_CHECK_SQL = CHANGE_SUMMARY_SQL
 
 
-def selective_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changed or impacted models to rebuild, with layers; empty behind an error."""
+def _rebuild_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed or impacted models with their layers; empty behind an error."""
     configs = _t(spark, data_dir, "node_configs")
     layers = catalog.node_layers(configs, _t(spark, data_dir, "node_edges"))
     return impact.rebuild_set(_changes(spark, data_dir), _findings(spark, data_dir), configs, layers)
 
 
+Build = Callable[[Warehouse], DataFrame]
+
+# Names of column types in the catalog that Spark spells otherwise.
+SPARK_TYPES = {"varchar": "string", "text": "string"}
+
+
+def table_name(node: str) -> str:
+    """Name of a node's table in a schema of its own: its id with "_" for dots and the like."""
+    return re.sub(r"\W", "_", node)
+
+
+def build_selected(selected: DataFrame, columns: DataFrame, wh: Warehouse, models: dict[str, Build] | None = None) -> list[str]:
+    """Build a rebuild set (``node, layer``) into ``wh``, lowest layer first; return the nodes built.
+
+    ``models`` gives the rows of a node from the tables built before it. A node
+    that it lacks becomes an empty table with the ``columns`` (``node,
+    column_name, data_type, ordinal``) that the node now declares, so that all
+    that reads it can still be resolved. One that declares none is gone and is
+    not built.
+    """
+    models = models or {}
+    declared = columns.select("node", F.struct("ordinal", "column_name", F.lower(F.trim("data_type"))).alias("c"))
+    declared = declared.groupBy("node").agg(F.array_sort(F.collect_set("c")).alias("columns"))
+    # One short row for each model to build; every one of them is a job of its own.
+    rows = selected.join(declared, "node", "left").orderBy(F.asc_nulls_last("layer"), "node").collect()
+    built = []
+    for row in rows:
+        if row["node"] in models:
+            df = models[row["node"]](wh)
+        elif row["columns"]:
+            ddl = ", ".join(f"`{name}` {SPARK_TYPES.get(kind, kind)}" for _, name, kind in row["columns"])
+            df = wh.spark.createDataFrame([], ddl)
+        else:
+            continue
+        wh.replace_table(table_name(row["node"]), df)
+        built.append(row["node"])
+    return built
+
+
+def selective_rebuild(
+    spark: SparkSession, data_dir: str, schema: str = "selective_rebuild", models: dict[str, Build] | None = None
+) -> DataFrame:
+    """Rebuild only changed or impacted models, into a schema of their own; return them with their layers.
+
+    Behind a finding of severity error the set is empty and the schema stays so.
+    """
+    wh = Warehouse.isolated(spark, schema)
+    selected = store(_rebuild_set(spark, data_dir))
+    columns = _t(spark, data_dir, "column_snapshots").where(F.col("snapshot_id") == AFTER)
+    build_selected(selected, columns, wh, models)
+    return selected
+
+
 def rebuild_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selective rebuild count against the changed models' downstream cone."""
     configs = _t(spark, data_dir, "node_configs")
     cone = impact.downstream_cone(_changes(spark, data_dir), configs, _t(spark, data_dir, "node_edges"))
-    return impact.rebuild_savings(selective_rebuild(spark, data_dir), cone)
+    return impact.rebuild_savings(_rebuild_set(spark, data_dir), cone)
 
 
 def column_impact_cone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowmart.functions.windows import UNIT_DAYS
@@ -262,3 +262,97 @@ def event_time_problems(configs: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.when(F.col("problem") == "missing_column", F.col("snapshot_id")).alias("snapshot_id"),
         "problem",
     )
+
+
+def _covered(runs: DataFrame, status: str) -> DataFrame:
+    """Day ranges ``[start, stop)`` of a node's runs with ``status``; a run without both bounds covers none."""
+    ranges = runs.where(F.col("status") == status).select(
+        "node", F.col("event_time_start").alias("start"), F.col("event_time_end").alias("stop")
+    )
+    return ranges.where(F.col("start") < F.col("stop"))
+
+
+def unbuilt_ranges(configs: DataFrame, edges: DataFrame, runs: DataFrame, end: dt.date | None) -> DataFrame:
+    """Stretches of due days that no successful run has built, with the layer to build them in.
+
+    An incremental model is due from its ``begin`` up to ``end`` (exclusive). Its
+    successful runs are put in order of their start; wherever one begins
+    behind the furthest end so far, the days between are missing. No range is
+    split into days, so a run over years is one row. ``failed_runs`` counts the
+    failed runs that meant to build a day of the stretch.
+    """
+    end_day = F.lit(end).cast("date")
+    due = configs.where((F.col("materialized") == INCREMENTAL) & (F.col("begin") < end_day)).select("node", "begin")
+    built = _covered(runs, "success").where(F.col("start") < end_day).join(due, "node")
+    # The end of the due days closes the last stretch, also of a model that never ran.
+    marks = built.unionByName(due.select("node", end_day.alias("start"), end_day.alias("stop"), "begin"))
+    before = Window.partitionBy("node").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = (
+        marks.withColumn("range_start", F.greatest("begin", F.max("stop").over(before)))
+        .where(F.col("range_start") < F.col("start"))
+        .select("node", "range_start", F.col("start").alias("range_end"))
+    )
+    failed = _covered(runs, "error")
+    meets = (gaps["node"] == failed["node"]) & (failed["start"] < gaps["range_end"]) & (failed["stop"] > gaps["range_start"])
+    counted = (
+        gaps.join(failed, meets, "left")
+        .groupBy(gaps["node"], "range_start", "range_end")
+        .agg(F.count("stop").alias("failed_runs"))
+    )
+    return counted.join(node_layers(configs, edges), "node", "left").select(
+        "node",
+        "range_start",
+        "range_end",
+        F.date_diff("range_end", "range_start").alias("days"),
+        "failed_runs",
+        "layer",
+    )
+
+
+def blast_radius(configs: DataFrame, edges: DataFrame) -> DataFrame:
+    """For every catalog node, how much depends on it and how many seeds feed it.
+
+    One walk downstream from all nodes at once gives both: what a node reaches
+    depends on it, and the seeds that reach a node feed it. A walk keeps its
+    direction, counts a node once however many paths lead there, and never
+    counts its own start.
+    """
+    nodes = configs.select("node", "kind")
+    links = edges.select("parent", "child").where(F.col("parent") != F.col("child")).distinct()
+    starts = nodes.select(F.col("node").alias("source"), "node")
+    below = reach(starts, links, ["source"], ["node"], ["parent"], ["child"])
+    kinds = below.join(nodes, "node", "left").join(
+        nodes.select(F.col("node").alias("source"), F.col("kind").alias("source_kind")), "source"
+    )
+    down = kinds.groupBy(F.col("source").alias("node")).agg(
+        F.count_if(F.col("kind") == "model").alias("models"), F.max("depth").alias("depth")
+    )
+    up = kinds.where(F.col("source_kind") == "seed").groupBy("node").agg(F.count(F.lit(1)).alias("seeds"))
+    direct = links.groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("children"))
+    out = nodes.join(direct, "node", "left").join(down, "node", "left").join(up, "node", "left")
+    return out.select(
+        "node",
+        *[
+            F.coalesce(found, F.lit(0)).cast(kind).alias(name)
+            for found, kind, name in (
+                ("children", "bigint", "direct_consumers"),
+                ("models", "bigint", "downstream_models"),
+                ("depth", "int", "downstream_depth"),
+                ("seeds", "bigint", "source_seeds"),
+            )
+        ],
+    )
+
+
+def table_freshness(configs: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Newest landed day of every day table and its lag behind the newest raw event, in days."""
+    tables = configs.where((F.col("materialized") == INCREMENTAL) & (F.col("batch_size") == "day")).select("node")
+    landed = _covered(runs, "success").groupBy("node").agg(F.date_sub(F.max("stop"), 1).alias("newest_day"))
+    # A single value, the same for every table.
+    newest = F.lit(events.agg(F.max("event_at")).first()[0]).cast("timestamp_ntz")
+    return tables.join(landed, "node", "left").select(
+        "node",
+        "newest_day",
+        newest.alias("newest_event_at"),
+        F.date_diff(newest.cast("date"), "newest_day").alias("lag_days"),
+    )

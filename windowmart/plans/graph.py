@@ -32,7 +32,7 @@ from windowmart.session import fresh_name, work_root
 COMPACT_EVERY = 8
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def store(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as Parquet in the shared work folder and read it back."""
     spark = df.sparkSession
     path = f"{work_root(spark)}/graph/{fresh_name('round')}"
@@ -69,10 +69,10 @@ def reach(
     """
     group, node = list(group), list(node)
     keys = group + node
-    visited = _cut(seeds.select(*keys).distinct().withColumn("depth", F.lit(0)))
+    visited = store(seeds.select(*keys).distinct().withColumn("depth", F.lit(0)))
     frontier = visited
     # Stored once: every round reads the edges again.
-    renamed = _cut(
+    renamed = store(
         edges.select(
             *[F.col(s).alias(f"_src{i}") for i, s in enumerate(src)],
             *[F.col(d).alias(n) for d, n in zip(dst, node)],
@@ -93,12 +93,12 @@ def reach(
         step = f.join(renamed, cond).select(
             *[f[g] for g in group], *[renamed[n] for n in node], (f["_d"] + 1).alias("depth")
         ).distinct()
-        fresh = _cut(step.join(visited, _null_safe(step, visited, keys), "left_anti"))
+        fresh = store(step.join(visited, _null_safe(step, visited, keys), "left_anti"))
         if fresh.isEmpty():
             break
         visited = visited.unionByName(fresh)
         if rounds % COMPACT_EVERY == 0:
-            visited = _cut(visited)
+            visited = store(visited)
         frontier = fresh
     return visited.where(F.col("depth") > 0)
 
@@ -140,7 +140,7 @@ def layered_ranges(
     """
     key = ["g", "node"]
     # Stored once: every round reads both again.
-    nodes, edges = _cut(nodes), _cut(edges)
+    nodes, edges = store(nodes), store(edges)
     indeg = edges.groupBy("g", F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("left"))
     roots = nodes.join(indeg, key, "left_anti").select(
         "g",
@@ -149,14 +149,14 @@ def layered_ranges(
         F.lit(seed_start).cast("date").alias("start"),
         F.lit(seed_end).cast("date").alias("end"),
     )
-    done = _cut(roots)
+    done = store(roots)
     frontier = done
-    remaining = _cut(indeg)
+    remaining = store(indeg)
     layer = 0
     while True:
         out_edges = edges.join(frontier.select("g", F.col("node").alias("src")), ["g", "src"])
         dec = out_edges.groupBy("g", F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("d"))
-        remaining = _cut(
+        remaining = store(
             remaining.join(dec, key, "left").select(
                 "g", "node", (F.col("left") - F.coalesce("d", F.lit(0))).alias("left")
             )
@@ -175,7 +175,7 @@ def layered_ranges(
             F.min(F.date_sub("start", F.coalesce("lb", F.lit(0)))).alias("s"),
             F.max(F.date_add("end", F.coalesce("la", F.lit(0)))).alias("e"),
         )
-        fresh = _cut(
+        fresh = store(
             proposed.join(nodes, key).select(
                 "g",
                 "node",
@@ -191,7 +191,7 @@ def layered_ranges(
         layer += 1
         done = done.unionByName(fresh)
         if layer % COMPACT_EVERY == 0:
-            done = _cut(done)
+            done = store(done)
         frontier = fresh
     return done
 
@@ -206,18 +206,18 @@ def cycle_components(edges: DataFrame) -> DataFrame:
     nodes of colour ``c`` that reach ``c`` back form the component of
     ``c``. Found components are removed and the phases repeat.
     """
-    e = _cut(edges.select("src", "dst").distinct())
+    e = store(edges.select("src", "dst").distinct())
     self_loops = e.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
     e = _trim(e)
     found: list[DataFrame] = []
     while not e.isEmpty():
         nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-        color = _cut(nodes.withColumn("color", F.col("node")))
+        color = store(nodes.withColumn("color", F.col("node")))
         while True:
             pushed = e.join(color.select(F.col("node").alias("src"), "color"), "src").groupBy(
                 F.col("dst").alias("node")
             ).agg(F.min("color").alias("c"))
-            updated = _cut(
+            updated = store(
                 color.join(pushed, "node", "left").select(
                     "node",
                     F.when(F.col("c").isNotNull() & (F.col("c") < F.col("color")), F.col("c"))
@@ -239,7 +239,7 @@ def cycle_components(edges: DataFrame) -> DataFrame:
         # Walking edges backwards from a root stays inside its colour, since
         # every edge of ``same`` joins two nodes of one colour.
         members = reach(roots, same, ["g"], ["node"], ["dst"], ["src"])
-        component = _cut(
+        component = store(
             roots.unionByName(members.select("g", "node")).select(
                 "node", F.col("g").alias("component")
             )
@@ -249,7 +249,7 @@ def cycle_components(edges: DataFrame) -> DataFrame:
         e = e.join(gone.withColumnRenamed("node", "src"), "src", "left_anti").join(
             gone.withColumnRenamed("node", "dst"), "dst", "left_anti"
         )
-        e = _trim(_cut(e))
+        e = _trim(store(e))
     if not found:
         spark = edges.sparkSession
         return spark.createDataFrame([], "node string, component string, size bigint")
@@ -270,7 +270,7 @@ def _trim(e: DataFrame) -> DataFrame:
         ins = e.select(F.col("dst").alias("n")).distinct()
         outs = e.select(F.col("src").alias("n")).distinct()
         live = ins.join(outs, "n")
-        kept = _cut(
+        kept = store(
             e.join(live.withColumnRenamed("n", "src"), "src", "left_semi").join(
                 live.withColumnRenamed("n", "dst"), "dst", "left_semi"
             )

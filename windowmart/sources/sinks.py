@@ -46,13 +46,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        # Whether all that the database holds was written through this object.
+        self.made_here = False
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "windowmart") -> Warehouse:
         name = fresh_name(prefix)
-        return cls(spark, name, f"{work_root(spark)}/warehouse/{name}")
+        wh = cls(spark, name, f"{work_root(spark)}/warehouse/{name}")
+        wh.made_here = True
+        return wh
 
     @classmethod
     def isolated(cls, spark: SparkSession, database: str) -> Warehouse:
@@ -68,6 +72,7 @@ class Warehouse:
             spark.sql(f"DROP DATABASE `{database}` CASCADE")
         wh = cls(spark, database, f"{work_root(spark)}/warehouse/{fresh_name(database)}")
         _isolated.add(key)
+        wh.made_here = True
         return wh
 
     def name(self, table: str) -> str:
@@ -109,9 +114,11 @@ class Warehouse:
         if replaced:
             self.spark.sql(f"DROP TABLE {self.name(old)}")
 
-    def create_view(self, view: str, sql_text: str) -> None:
-        """Publish a stored SQL definition as a view of this database."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {sql_text}")
+    def create_view(self, view: str, sql_text: str, properties: dict[str, str] | None = None) -> None:
+        """Publish a stored SQL definition as a view of this database, with table properties if given."""
+        listed = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+        listed = f" TBLPROPERTIES ({listed})" if listed else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)}{listed} AS {sql_text}")
 
     # -- day-partitioned tables --------------------------------------------
 

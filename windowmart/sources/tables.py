@@ -102,6 +102,18 @@ COLUMN_EDGES = T.StructType(
     ]
 )
 
+RUN_LOG = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("node", T.StringType()),
+        T.StructField("event_time_start", T.DateType()),
+        T.StructField("event_time_end", T.DateType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("rows_written", T.LongType()),
+        T.StructField("finished_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "raw_events": RAW_EVENTS,
     "event_fixes": EVENT_FIXES,
@@ -111,6 +123,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "node_edges": NODE_EDGES,
     "column_snapshots": COLUMN_SNAPSHOTS,
     "column_edges": COLUMN_EDGES,
+    "run_log": RUN_LOG,
 }
 
 

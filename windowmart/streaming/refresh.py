@@ -3,9 +3,9 @@
 Each micro-batch is handled in ``foreachBatch`` and does three things:
 
 1. It lands its rows in the chain's entry table through the entry model's
-   own landing step. The entry table is partitioned by day and by
-   ``stream_batch``, the ids of the stream and the micro-batch, and each
-   batch's rows replace only the partitions of their own. A stream keeps its
+   own landing step. The entry table is stored in parts, one for each day and
+   micro-batch (see ``parts``), and each batch's rows replace only the parts of
+   their own. A stream keeps its
    id as long as its checkpoint, so one with a new checkpoint, which counts
    its batches from 0 again, replaces nothing that others landed. A batch that Spark replays after a
    failure or restart therefore overwrites its earlier landing instead of
@@ -33,10 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windowmart.plans import runner
 from windowmart.plans.chains import DAY, Chain
-from windowmart.session import fresh_name, session_conf
+from windowmart.session import fresh_name
 from windowmart.sources.sinks import Warehouse
-
-BATCH_ID = "stream_batch"
+from windowmart.streaming import parts
 
 
 def entry_model(chain: Chain):
@@ -59,20 +58,10 @@ def land_batch(chain: Chain, wh: Warehouse, rows: DataFrame, stream_id: str, bat
     landed = landed.where(F.col(DAY).isNotNull())
     if model.begin is not None:
         landed = landed.where(F.col(DAY) >= F.lit(model.begin))
-    out = landed.select(*model.columns, DAY, F.lit(f"{stream_id}_{batch_id}").alias(BATCH_ID))
-    table = wh.name(model.name)
-    if not wh.exists(model.name):
-        empty = wh.spark.createDataFrame([], out.schema)
-        empty.write.format("parquet").partitionBy(DAY, BATCH_ID).saveAsTable(table)
+    out = landed.select(*model.columns, DAY, F.lit(parts.part_name(stream_id, batch_id)).alias(parts.PART))
+    parts.create_if_absent(wh, model.name, out)
     observation = Observation(fresh_name("landed"))
-    observed = out.hint("rebalance", DAY).observe(observation, F.collect_set(F.col(DAY)).alias("days"))
-    # The micro-batch belongs to the stream's own session, so the overwrite
-    # mode must be set there, not on the session that started the query.
-    with session_conf(out.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        observed.write.insertInto(table, overwrite=True)
-    # The starting session caches the table's file listing; a replayed batch
-    # has just replaced files in it, so that listing must be dropped.
-    wh.spark.catalog.refreshTable(table)
+    parts.write(wh, model.name, out.hint("rebalance", DAY).observe(observation, F.collect_set(F.col(DAY)).alias("days")))
     return sorted(observation.get.get("days") or ())
 
 
