@@ -27,6 +27,7 @@ PAIRS = [
     (revenue.per_upstream_read, revenue.PER_UPSTREAM_READ_SQL),
     (revenue.call_site_widened_read, revenue.CALL_SITE_WIDENED_READ_SQL),
     (revenue.window_bounds_filter, revenue.WINDOW_BOUNDS_FILTER_SQL),
+    (revenue.widened_read_forms_check, revenue.WIDENED_READ_FORMS_CHECK_SQL),
     (revenue.revenue_batch_scoped, revenue.REVENUE_BATCH_SCOPED_SQL),
     (revenue.revenue_widened, revenue.REVENUE_WIDENED_SQL),
     (revenue.trailing_7d_revenue, revenue.TRAILING_7D_REVENUE_SQL),

@@ -394,3 +394,44 @@ def test_blast_radius_with_cycles_and_shared_parents(spark):
         spark.createDataFrame(edges, "parent string, child string"),
     )
     _compare(got, RADIUS, _expected_radius(kinds, set(edges)))
+
+
+OUTDATED = ["node", "range_start", "range_end", "days", "direct_days", "layer"]
+
+
+def _expected_outdated(incremental: set[str], reads: dict, runs: list[dict], layers: dict) -> list[tuple]:
+    built: dict = {}
+    for r in runs:
+        if r["status"] == "success" and r["node"] in incremental:
+            for d in _run_days(r):
+                built[r["node"], d] = max(r["finished_at"], built.get((r["node"], d), r["finished_at"]))
+
+    def read_by(node, day):
+        for (parent, child), (back, ahead) in reads.items():
+            if child == node:
+                yield from ((parent, day + dt.timedelta(days=k)) for k in range(-back, ahead + 1))
+
+    inputs = {nd: [p for p in read_by(*nd) if p in built] for nd in built}
+    direct = {nd for nd, found in inputs.items() if any(built[p] > built[nd] for p in found)}
+    outdated = set(direct)
+    while more := {nd for nd, found in inputs.items() if nd not in outdated and any(p in outdated for p in found)}:
+        outdated |= more
+    expected = []
+    for node in {n for n, _ in outdated}:
+        for start, stop in _stretches({d for n, d in outdated if n == node}):
+            days = [start + dt.timedelta(days=k) for k in range((stop - start).days)]
+            expected.append((node, start, stop, len(days), sum((node, d) in direct for d in days), layers.get(node)))
+    return expected
+
+
+def test_outdated_range_plan(spark, data_dir):
+    layers = {r["node"]: r["layer"] for r in catalog.node_layers(spark, data_dir).collect()}
+    incremental = {n for n, c in _configs(data_dir).items() if c["materialized"] == "incremental"}
+    reads = {
+        e: (w["lookback_days"], w["lookahead_days"])
+        for e, w in _widening(data_dir).items()
+        if w["status"] == "ok" and incremental.issuperset(e)
+    }
+    expected = _expected_outdated(incremental, reads, _rows(data_dir, "SELECT * FROM run_log"), layers)
+    assert expected
+    _compare(catalog.outdated_range_plan(spark, data_dir), OUTDATED, expected)

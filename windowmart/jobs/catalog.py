@@ -102,6 +102,11 @@ def unbuilt_range_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.unbuilt_ranges(*tables, _end_of_events(spark, data_dir))
 
 
+def outdated_range_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored days of the whole catalog to rebuild because an upstream day they read was built again."""
+    return catalog.outdated_ranges(*[_t(spark, data_dir, name) for name in ("node_configs", "node_edges", "run_log")])
+
+
 def blast_radius_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much depends on every catalog node, and how many seeds feed it."""
     return catalog.blast_radius(_t(spark, data_dir, "node_configs"), _t(spark, data_dir, "node_edges"))

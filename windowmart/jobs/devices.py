@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from windowmart.operators import metrics, quality, sketches
 from windowmart.operators.reads import daily_events
+from windowmart.operators.reconcile import daily_drift
 from windowmart.sources.sinks import Warehouse, day_span
 from windowmart.sources.tables import read_table
 
@@ -129,15 +130,14 @@ GROUP BY 1, 2
 """
 
 
+def stored_count_drift(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
+    """Days on which ``stored`` daily counts differ from a fresh recount of the landed events."""
+    return daily_drift(stored, device_daily_count(spark, data_dir), "device_id", "activity_date", "event_count")
+
+
 def rows_vs_days_frame_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-days where a seven-row and a seven-day average disagree."""
-    daily = device_daily_count(spark, data_dir)
-    rows_avg = moving_avg_rows(daily).withColumnRenamed("event_count_7d_avg", "rows_avg")
-    days_avg = metrics.trailing_mean(daily, ["device_id"], "event_count", back=6, out="days_avg")
-    keys = [rows_avg.device_id.eqNullSafe(days_avg.device_id), rows_avg.activity_date == days_avg.activity_date]
-    both = rows_avg.join(days_avg, keys).select(
-        rows_avg.device_id, rows_avg.activity_date, "rows_avg", "days_avg"
-    )
+    both = metrics.rows_and_days_mean(device_daily_count(spark, data_dir), ["device_id"], "event_count", 6)
     tol = F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs("days_avg"))
     return both.where(F.abs(F.col("rows_avg") - F.col("days_avg")) > tol)
 

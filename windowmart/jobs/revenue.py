@@ -7,7 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windowmart.functions.windows import Override, Widen, batch_window, read_window
+from windowmart.functions.windows import (
+    BACK,
+    FORWARD,
+    NO_WIDEN,
+    Override,
+    Widen,
+    batch_window,
+    read_window,
+    resolve,
+)
 from windowmart.operators import metrics
 from windowmart.operators.reads import daily_orders, rows_in_windows, window_bounds
 from windowmart.operators.reconcile import reconcile
@@ -173,6 +182,50 @@ FROM b
 """
 
 
+def widened_read_forms_check(
+    spark: SparkSession, data_dir: str, start: dt.date = SPAN[0], end: dt.date = SPAN[1], lookback: int = 6
+) -> DataFrame:
+    """Revenue that every day batch reads, in the three forms of a widened read side by side.
+
+    ``declared`` takes the lookback that the model declares, ``call_site`` the
+    same amount given at the call, and ``bounds`` filters the whole upstream by
+    the two bounds of the window. One row for each batch and order date that a
+    form returns; the three sums agree if the forms do.
+    """
+    batches = spark.sql(f"SELECT explode(sequence(DATE'{start}', DATE'{end - dt.timedelta(days=1)}')) AS day")
+
+    def per_day() -> DataFrame:
+        return metrics.daily_sum(orders_upstream(spark, data_dir).where("order_date IS NOT NULL"), "order_date", "amount", "amount")
+
+    def by_batch(back: int, ahead: int) -> DataFrame:
+        readers = F.explode(F.sequence(F.date_sub("order_date", ahead), F.date_add("order_date", back)))
+        read = per_day().select(readers.alias("batch_day"), "order_date", "amount")
+        return read.where((F.col("batch_day") >= F.lit(start)) & (F.col("batch_day") < F.lit(end)))
+
+    declared = [resolve(Widen(lookback=lookback, lookahead=0), "orders_daily", side) for side in (BACK, FORWARD)]
+    call_site = [resolve(NO_WIDEN, "orders_daily", side, amount) for side, amount in ((BACK, lookback), (FORWARD, None))]
+    # The days between the bounds of each batch meet the upstream by an equality.
+    bounds = window_bounds(batches, lookback, 0).select(
+        F.to_date("batch_start").alias("batch_day"),
+        F.explode(F.sequence(F.to_date("window_start"), F.date_sub(F.to_date("window_end"), 1))).alias("order_date"),
+    )
+    forms = {"declared": by_batch(*declared), "call_site": by_batch(*call_site), "bounds": per_day().join(bounds, "order_date")}
+    stacked = None
+    for name, read in forms.items():
+        one = read.select("batch_day", "order_date", F.col("amount").alias(name))
+        stacked = one if stacked is None else stacked.unionByName(one, allowMissingColumns=True)
+    # Each form has one row for a batch and date.
+    return stacked.groupBy("batch_day", "order_date").agg(*[F.max(name).alias(name) for name in forms])
+
+
+WIDENED_READ_FORMS_CHECK_SQL = """
+WITH b AS (SELECT CAST(range AS DATE) AS batch_day FROM range(DATE '2026-01-01', DATE '2026-04-01', INTERVAL 1 DAY)),
+o AS (SELECT order_date, CAST(sum(amount) AS DECIMAL(18,2)) AS s FROM raw_orders WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT batch_day, order_date, s AS declared, s AS call_site, s AS bounds
+FROM b JOIN o ON order_date >= batch_day - 6 AND order_date < batch_day + 1
+"""
+
+
 def revenue_batch_scoped(
     spark: SparkSession, data_dir: str, start: dt.date = BATCH[0], end: dt.date = BATCH[1]
 ) -> DataFrame:

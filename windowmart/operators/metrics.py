@@ -103,6 +103,21 @@ def moving_rows_mean(
     )
 
 
+def rows_and_days_mean(df: DataFrame, keys: Sequence[str], value: str, back: int, day: str = DAY) -> DataFrame:
+    """Two means beside each other: ``rows_avg`` over the last ``back + 1`` rows, ``days_avg`` over as many days.
+
+    Both are window columns over one input, sorted once.
+    """
+    number = F.col(value).cast("double")
+    by_row = Window.partitionBy(*keys).orderBy(F.unix_date(F.col(day))).rowsBetween(-back, 0)
+    return df.select(
+        *keys,
+        day,
+        F.avg(number).over(by_row).alias("rows_avg"),
+        F.avg(number).over(_day_frame(keys, day, back, 0, ())).alias("days_avg"),
+    )
+
+
 def daily_sum(
     df: DataFrame,
     day: str,

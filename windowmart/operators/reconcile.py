@@ -39,3 +39,21 @@ def reconcile(
         (F.col(left_name) - F.col(right_name)).alias("gap"),
         side.alias("side"),
     )
+
+
+def daily_drift(stored: DataFrame, recount: DataFrame, key: str, day: str, measure: str) -> DataFrame:
+    """Days on which stored counts per ``key`` differ from a recount.
+
+    Both sides are stacked and summed, so a row missing on one side counts as
+    0 there, and a null key is one key. Differences that cancel out in a day's
+    sum still show. Returns ``day, stored_events, recounted_events, devices_off``.
+    """
+    none = F.lit(0).cast("bigint")
+    both = stored.select(key, day, F.col(measure).alias("s"), none.alias("r")).unionByName(
+        recount.select(key, day, none.alias("s"), F.col(measure).alias("r"))
+    )
+    per_key = both.groupBy(key, day).agg(F.sum("s").alias("s"), F.sum("r").alias("r"))
+    per_day = per_key.groupBy(day).agg(
+        F.sum("s").alias("stored_events"), F.sum("r").alias("recounted_events"), F.count_if(F.col("s") != F.col("r")).alias("devices_off")
+    )
+    return per_day.where("devices_off > 0")

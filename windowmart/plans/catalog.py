@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowmart.functions.windows import UNIT_DAYS
-from windowmart.plans.graph import cycle_components, kahn_layers, layered_ranges, reach
+from windowmart.plans.graph import cycle_components, kahn_layers, layered_ranges, reach, store
 
 INCREMENTAL = "incremental"
 
@@ -309,6 +309,53 @@ def unbuilt_ranges(configs: DataFrame, edges: DataFrame, runs: DataFrame, end: d
     )
 
 
+def _stored_days(configs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``node, day, built_at`` of every day that an incremental model has stored."""
+    done = runs.where((F.col("status") == "success") & (F.col("event_time_start") < F.col("event_time_end")))
+    done = done.join(configs.where(F.col("materialized") == INCREMENTAL).select("node"), "node", "left_semi")
+    day = F.explode(F.sequence("event_time_start", F.date_sub("event_time_end", 1)))
+    return done.select("node", day.alias("day"), "finished_at").groupBy("node", "day").agg(F.max("finished_at").alias("built_at"))
+
+
+def outdated_ranges(configs: DataFrame, edges: DataFrame, runs: DataFrame) -> DataFrame:
+    """Stretches of stored days to rebuild because an upstream day they read was built after them.
+
+    A day is outdated if it reads a stored day with a later build time, or a
+    day that is outdated itself. The first kind is found by one join; the
+    others are followed down the lineage round by round, each round looking
+    only at what the one before found new, so cycles end.
+    """
+    stored = store(_stored_days(configs, runs))
+    known = stored.select("node").distinct()
+    reads = widening_resolution(configs, edges).where(F.col("status") == "ok")
+    for side in ("parent", "child"):
+        reads = reads.join(known.withColumnRenamed("node", side), side, "left_semi")
+    reads = store(reads.select("parent", "child", "lookback_days", "lookahead_days"))
+
+    def readers(days: DataFrame) -> DataFrame:
+        """Stored days of the children that read the given days of their parents."""
+        reading = F.explode(F.sequence(F.date_sub("day", F.col("lookahead_days")), F.date_add("day", F.col("lookback_days"))))
+        found = days.withColumnRenamed("node", "parent").join(reads, "parent")
+        found = found.withColumn("day", reading).withColumnRenamed("child", "node").drop("parent", "lookback_days", "lookahead_days")
+        return found.join(stored.withColumnRenamed("built_at", "own"), ["node", "day"])
+
+    direct = readers(stored).where(F.col("built_at") > F.col("own")).select("node", "day").distinct()
+    outdated = fresh = store(direct.withColumn("direct", F.lit(1)))
+    while not fresh.isEmpty():
+        found = readers(fresh.select("node", "day")).select("node", "day").distinct()
+        fresh = store(found.join(outdated, ["node", "day"], "left_anti").withColumn("direct", F.lit(0)))
+        outdated = outdated.unionByName(fresh)
+    stretch = F.date_sub("day", F.row_number().over(Window.partitionBy("node").orderBy("day")))
+    ranges = (
+        outdated.withColumn("stretch", stretch)
+        .groupBy("node", "stretch")
+        .agg(F.min("day").alias("range_start"), F.date_add(F.max("day"), 1).alias("range_end"), F.sum("direct").cast("int").alias("direct_days"))
+    )
+    return ranges.join(node_layers(configs, edges), "node", "left").select(
+        "node", "range_start", "range_end", F.date_diff("range_end", "range_start").alias("days"), "direct_days", "layer"
+    )
+
+
 def blast_radius(configs: DataFrame, edges: DataFrame) -> DataFrame:
     """For every catalog node, how much depends on it and how many seeds feed it.
 
