@@ -3,8 +3,8 @@
 A page is read as a row of words and tags. Words score above zero and tags
 below, by weights learned from pages whose article is marked up, and one
 linear scan finds the contiguous region with the best sum. Elements that
-never hold article text (menus, forms, notices and the like) are left out
-before, unless they wrap the article or most of the page.
+never hold article text (menus, comments, notices and the like) are left out
+before, unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import html
 import math
 import re
 from collections import Counter
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -21,23 +22,38 @@ from pyspark.sql import functions as F
 
 from windowmart.llm.arrow import map_batches, texts
 
+# Attributes of a tag. Quoted values may hold anything; outside them "<" ends
+# the attempt, so that a page full of unclosed tags is still read in one pass.
+_REST = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*"""
 # A comment, a raw-text element, a tag, or text. "<" that opens no tag is text.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|noscript|template|svg|iframe|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>"""
-    r"|(?P<text>[^<]+|<)",
+    rf"|<(?P<raw>script|style|textarea|title|noscript|template|svg|iframe|select)\b{_REST}>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<[!?][^<>]*>"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>{_REST})>"
+    r"|(?P<text><?[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-# Elements without article text, by tag and by whole names in class, id and role.
-ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
-ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent "
-    "disqus footer menu modal nav navbar navigation newsletter notice popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
-)
+
+# Elements without article text, by tag and by the parts of their names in
+# class, id and role: "comment-list" and "siteFooter" count like "comment" and
+# "footer". The first group never holds an article; the second may wrap one.
+NEVER, PERHAPS = 2, 1
+ASIDE_TAGS = {**dict.fromkeys("nav footer button dialog menu".split(), NEVER), **dict.fromkeys("aside form".split(), PERHAPS)}
+ASIDE_NAMES = {
+    **dict.fromkeys(
+        "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments commentlist consent contentinfo cookie "
+        "cookies disqus footer nav navbar navigation newsletter pager pagination related replies share sharing sponsor "
+        "sponsored subscribe".split(),
+        NEVER,
+    ),
+    **dict.fromkeys("banner complementary masthead menu modal notice popup promo sidebar social toolbar".split(), PERHAPS),
+}
+# Too common inside other names to count as a part.
+WHOLE_NAMES = {"widget": PERHAPS, "header": PERHAPS, "site-header": PERHAPS}
+# Names with these parts tell how a page is laid out, not what an element holds.
+LAYOUT = frozenset("has no not with without is hide show open opened closed enabled disabled layout".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr br".split()
@@ -47,16 +63,48 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 Item = tuple[str, str]  # A tag with its name, or ("", text).
 
 
-def items_of(page: str) -> list[Item]:
-    """The page's tags and texts in order, without the elements that never hold article text."""
+@lru_cache(10_000)
+def aside_names(names: str) -> int:
+    """Whether names in class, id and role mark an element without article text."""
+    found = 0
+    for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split():
+        parts = re.split("[^a-z]+", name)
+        if LAYOUT.isdisjoint(parts):
+            found = max(found, WHOLE_NAMES.get(name, 0), *(ASIDE_NAMES.get(part, 0) for part in parts))
+    return found
+
+
+def tokens_of(page: str) -> list[tuple[str, str, int]]:
+    """Tags and texts of a page in order, and which elements are likely without article text."""
     tokens = []
-    for m in TOKEN.finditer(page):
+    # Behind the last ">" no tag can end.
+    last = page.rfind(">") + 1
+    for m in TOKEN.finditer(page, 0, last):
         if m["text"]:
-            tokens.append(("", m["text"], False))
+            tokens.append(("", m["text"], 0))
         elif m["tag"]:
-            name = m["tag"].lower()
-            names = " ".join(v.strip("\"'") for v in NAMES.findall(m["rest"])).lower().split() if "=" in m["rest"] else ()
-            tokens.append((m["end"] + name, "", name in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names)))
+            name, aside = m["tag"].lower(), 0
+            if "=" in m["rest"]:
+                names = " ".join(v.strip("\"'") for v in NAMES.findall(m["rest"]))
+                if name in ("article", "main", "body", "html"):
+                    # Their many class names tell about the whole page, but a comment is one.
+                    aside = NEVER * (name == "article" and not {"comment", "related", "sponsored"}.isdisjoint(names.lower().split()))
+                else:
+                    aside = aside_names(names)
+            tokens.append((m["end"] + name, "", max(aside, ASIDE_TAGS.get(name, 0))))
+    if last < len(page):
+        tokens.append(("", page[last:], 0))
+    return tokens
+
+
+def items_of(page: str) -> list[Item]:
+    """The page's tags and texts in order, without the elements that never hold article text.
+
+    An element that may wrap the article stays if it holds the page's first
+    ``article`` or ``main`` element, or its title and most of its words, or if
+    nothing is left without it.
+    """
+    tokens = tokens_of(page)
     # Where each element ends; one that is never closed has no inside.
     close: dict[int, int] = {}
     open_at: dict[str, list[int]] = {}
@@ -66,27 +114,42 @@ def items_of(page: str) -> list[Item]:
                 close[waiting.pop()] = k
         elif name and name not in VOID:
             open_at.setdefault(name, []).append(k)
-    # Words and article starts before each token.
+    # Words and titles before each token.
     words = [0, *accumulate(len(text.split()) for _, text, _ in tokens)]
-    starts = [0, *accumulate(name in ("article", "main") for name, _, _ in tokens)]
-
-    def wraps(k: int) -> bool:
-        """Whether an element holds most words, or an article while it is in none itself (comments may be articles in one)."""
-        end = close[k]
-        return 2 * (words[end] - words[k]) > words[-1] or not article and starts[end] > starts[k]
-
-    items, k, article = [], 0, 0
-    while k < len(tokens):
-        name, text, aside = tokens[k]
-        # A header counts as the page's own unless it stands in an article.
-        if (aside and name not in ("body", "html", "article", "main") or name == "header" and not article) and k in close and not wraps(k):
-            items.append(("aside", ""))
-            k = close[k] + 1
-            continue
-        article += (name in ("article", "main")) - (name in ("/article", "/main"))
-        items.append((name, text))
+    titles = [0, *accumulate(name == "h1" for name, _, _ in tokens)]
+
+    def most(k: int) -> bool:
+        return 2 * (words[close[k]] - words[k]) > words[-1]
+
+    def without_asides(keep_most: bool) -> tuple[list[Item], int]:
+        items, k, article, left = [], 0, 0, 0
+        while k < len(tokens):
+            name, text, aside = tokens[k]
+            # A header counts as the page's own unless it stands in an article.
+            aside = max(aside, PERHAPS * (name == "header" and not article))
+            if aside and k in close:
+                holds = k < story < close[k] or name != "header" and most(k) and (keep_most or titles[close[k]] > titles[k])
+                if aside == NEVER or not holds:
+                    items.append(("aside", ""))
+                    k = close[k] + 1
+                    continue
+            article += (name in ("article", "main")) - (name in ("/article", "/main"))
+            left += words[k + 1] - words[k]
+            items.append((name, text))
+            k += 1
+        return items, left
+
+    # The first article that is in no element of the first group.
+    story, k = -1, 0
+    while k < len(tokens) and story < 0:
+        name, _, aside = tokens[k]
+        if aside == NEVER and k in close:
+            k = close[k]
+        elif name in ("article", "main"):
+            story = k
         k += 1
-    return items
+    items, left = without_asides(False)
+    return items if left else without_asides(True)[0]
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
