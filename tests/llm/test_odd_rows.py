@@ -121,3 +121,40 @@ def test_source_audit_of_odd_rows(spark):
     assert {(r["lang"], r["source"]) for r in got} == groups
     assert sum(r["part"] == "pair" for r in got) == sum(a[0] == b[0] and a != b for a in groups for b in groups)
     assert source_terms.source_divergence(documents(spark).limit(0)).isEmpty()
+
+
+def test_equal_labelled_rows_one_without_language(spark):
+    texts = [(k % 20, f"good words {k % 20}" if k % 2 else f"bad words {k % 20}", None if k < 20 else "en") for k in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    marks = spark.createDataFrame([(k, 1 - k % 2) for k in range(20)], "doc_id bigint, toxic int")
+    assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, marks, held_out=None)).count() == 40
+
+
+def test_different_texts_of_one_id_all_stay(spark):
+    texts = ["a b c d e f g", "a b c d e f g", "h i j k l m n", "a b c d e f g"]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[3])], "doc_id bigint, text string")
+    assert sorted(r["text"] for r in near_duplicates.keep_one(docs).collect()) == [texts[0], texts[2]]
+
+
+def test_rows_without_id_keep_their_own_places(spark):
+    rows = [(None, "one two three", "a"), (None, "four five", "a"), (7, "six", "a"), (7, "seven eight", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r["text"]: r["taken"] for r in mixing.mixed_documents(docs, [1]).collect()}
+    assert got == {text: len(text.split()) for _, text, _ in rows}
+
+
+def test_counts_above_32_bits(spark):
+    codes = language_model._squeezed(language_model.np.array([5, 9], "uint64"))
+    counts = language_model.planes(language_model.np.array([2**32 - 1, 3], "uint32"))
+    rows = [(0, 0, shard, codes, counts) for shard in range(3)]
+    requests = spark.createDataFrame(rows, "bucket bigint, kind int, shard bigint, codes binary, counts binary")
+    for row in language_model._totals(requests).collect():
+        assert language_model.from_planes(row["totals"], "int64").tolist() == [3 * (2**32 - 1), 9]
+
+
+def test_small_difference_of_long_texts_shows():
+    text = " ".join(f"w{k * 7919 % 100_003}" for k in range(20_000))
+    passage = " quite another passage that is long enough to hold some anchors " * 12
+    changed = text[:60_000] + passage + text[60_000 + len(passage) :]
+    assert syncmers.fingerprint(text) != syncmers.fingerprint(changed)
+    assert 0.9 < syncmers.likeness(syncmers.fingerprint(text), syncmers.fingerprint(changed)) < 1

@@ -142,7 +142,6 @@ def _totals(requests: DataFrame) -> DataFrame:
         once, place = np.unique(np.concatenate(codes), return_inverse=True)
         total = np.bincount(place, np.concatenate(counts), len(once)).astype(np.int64)
         ends = np.cumsum([len(c) for c in codes])[:-1]
-        narrow = np.minimum(total, 2**32 - 1).astype(np.uint32)
         distinct = np.zeros(len(codes), np.int64)
         distinct[0] = np.count_nonzero(total)
         return pa.table(
@@ -150,7 +149,7 @@ def _totals(requests: DataFrame) -> DataFrame:
                 "shard": table["shard"],
                 "kind": table["kind"],
                 "bucket": table["bucket"],
-                "totals": pa.array([planes(v) for v in np.split(narrow[place], ends)], pa.binary()),
+                "totals": pa.array([planes(v) for v in np.split(total[place], ends)], pa.binary()),
                 "distinct": distinct,
             }
         )
@@ -188,7 +187,7 @@ def _counted(shards: DataFrame, answers: DataFrame, tokens: int, distinct: int)
         kinds, buckets = answers["kind"].to_pylist(), answers["bucket"].to_pylist()
         totals: tuple[list, list] = ([], [])
         for k in sorted(range(len(kinds)), key=buckets.__getitem__):
-            totals[kinds[k]].append(from_planes(answers["totals"][k].as_py(), np.uint32))
+            totals[kinds[k]].append(from_planes(answers["totals"][k].as_py(), np.int64))
         own = np.concatenate(totals[UNIGRAM])[place]
         pair = np.concatenate(totals[BIGRAM])[np.unique(pairs, return_inverse=True)[1]]
         found, n = _deleted(pair[train], np.roll(own, 1)[train], own[train], tokens, distinct)
@@ -257,7 +256,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def score(batch: pa.RecordBatch):
         for row in batch.to_pylist():
-            own, pair = (from_planes(row[k], np.uint32).astype(float) for k in ("own", "pair"))
+            own, pair = (from_planes(row[k], np.int64).astype(float) for k in ("own", "pair"))
             # Each document follows the end of another one.
             context = np.roll(own, 1)
             size = np.array(row["sizes"], np.int64)

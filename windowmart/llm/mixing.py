@@ -116,6 +116,11 @@ def schedule(sources: DataFrame, block_words: int, rows_per_part: int = 100_000)
     return ranked.select("slot", "sid", block.alias("block"), upto.cast("bigint").alias("upto"))
 
 
+def _text_key():
+    """Tells the texts of rows apart that share a ``doc_id`` or have none."""
+    return F.xxhash64("text")
+
+
 def mix(
     docs: DataFrame,
     weights: list[int],
@@ -127,7 +132,7 @@ def mix(
     """Mix ``docs`` (``doc_id, text, source``) to the weights of their sources.
 
     Returns two tables. ``documents`` has one row for each input row:
-    ``sid, rank, doc_id, size, source_size, target``. ``pieces`` is the mix:
+    ``sid, rank, doc_id, text_key, size, source_size, target``. ``pieces`` is the mix:
     ``slot, sid, rank, first_word, n_words``, to be read by ``slot`` and, within a
     slot, by ``rank``; ``first_word`` counts from 0 within the document.
 
@@ -138,8 +143,9 @@ def mix(
     sized = docs.select(
         "doc_id",
         "source",
+        _text_key().alias("text_key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")).alias("mark"),
+        F.xxhash64(F.lit(seed), "doc_id", _text_key()).alias("mark"),
     )
     sized = stored(sized, "sizes")
     sources = stored(source_targets(sized, weights, repeats), "sources")
@@ -148,7 +154,7 @@ def mix(
     place = (F.shiftrightunsigned("mark", 11)) / float(2**53)
     known = sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
     placed = running_totals(
-        known.select("sid", "doc_id", "size", "source_size", "target", place.alias("place")),
+        known.select("sid", "doc_id", "text_key", "size", "source_size", "target", place.alias("place")),
         "sid",
         "place",
         "size",
@@ -187,14 +193,16 @@ def mixed_documents(docs: DataFrame, weights: list[int], repeats: int = 3) -> Da
 
     Adds ``taken``, the words taken with repeats, and ``places``, an array of
     ``slot, first_word, n_words``. Documents that the mix leaves out, also those
-    without words or ``doc_id``, are absent. Rows that share a ``doc_id`` each get
-    the places of all of them.
+    without words, are absent. A row keeps its own places if it shares its
+    ``doc_id`` or has none; rows equal in id and text each get those of all of them.
     """
     documents, pieces = mix(docs, weights, repeats)
     place = F.struct("slot", "first_word", "n_words")
     placed = (
-        pieces.join(documents.select("sid", "rank", "doc_id"), ["sid", "rank"])
-        .groupBy("doc_id")
+        pieces.join(documents.select("sid", "rank", F.col("doc_id").alias("id"), "text_key"), ["sid", "rank"])
+        .groupBy("id", "text_key")
         .agg(F.sum("n_words").alias("taken"), F.array_sort(F.collect_list(place)).alias("places"))
     )
-    return docs.drop("taken", "places").join(placed, "doc_id")
+    docs = docs.drop("taken", "places")
+    same = docs["doc_id"].eqNullSafe(placed["id"]) & (F.xxhash64(docs["text"]) == placed["text_key"])
+    return docs.join(placed, same).drop("id", "text_key")

@@ -343,16 +343,26 @@ def near_duplicates(
 def keep_one(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    All columns stay. Of rows that share a ``doc_id`` one stays; rows without
-    ``doc_id`` and texts without words are kept.
+    All columns stay. Rows that share a ``doc_id`` are documents of their own,
+    unless they have the same text, of which one stays. Rows without ``doc_id``
+    and texts without words are kept.
     """
+    names = docs.columns
     repeated = stored(
         docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "ids"
     )
+    keyed = docs.withColumn("row_key", F.col("doc_id").cast("bigint"))
     if not repeated.isEmpty():
         known = sized(repeated)
-        once = docs.join(known, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        docs = stored(docs.join(known, "doc_id", "left_anti").unionByName(once), "documents")
-    found = near_duplicates(docs, percent, shingle_words)
-    gone = stored(found.where(~F.col("kept")).select("doc_id"), "ids")
-    return docs.join(sized(gone), "doc_id", "left_anti").select(docs.columns)
+        own_key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+        apart = docs.join(known, "doc_id", "left_semi").withColumn("row_key", own_key).dropDuplicates(["row_key"])
+        # One text of each id goes by the id itself.
+        first = stored(apart.groupBy("doc_id").agg(F.min("row_key").alias("first")), "ids")
+        apart = apart.join(sized(first), "doc_id").withColumn(
+            "row_key", F.when(F.col("row_key") == F.col("first"), F.col("doc_id").cast("bigint")).otherwise(F.col("row_key"))
+        )
+        apart = apart.select(keyed.columns)
+        keyed = stored(keyed.join(known, "doc_id", "left_anti").unionByName(apart), "documents")
+    found = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), percent, shingle_words)
+    gone = stored(found.where(~F.col("kept")).select(F.col("doc_id").alias("row_key")), "ids")
+    return keyed.join(sized(gone), "row_key", "left_anti").select(names)

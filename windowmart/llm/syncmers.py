@@ -4,8 +4,9 @@ A run of ``K`` characters is a closed syncmer when the smallest of its inner
 runs of ``S`` characters (in a random order) is its first or its last one.
 That depends on the run alone, so an edit only disturbs syncmers that touch
 it, and the others stay as anchors with their places. A fingerprint keeps the
-``ANCHORS`` syncmers with the smallest codes, with places; two fingerprints are
-alike as far as they hold the same anchors at a common distance.
+syncmers with codes below ``BOUND``, and at least the ``ANCHORS`` smallest, with
+places, so long texts have more anchors. Two fingerprints are alike as far as
+they hold the same anchors at a common distance.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from windowmart.llm.arrow import mixed, texts
 
 K, S, ANCHORS = 16, 8, 48
+# One in 64 codes lies below.
+BOUND = 2**26
 # Places may shift by so many characters and still count as the same distance.
 SLACK = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -56,7 +59,7 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> bytes:
-    """The smallest anchors of ``text``: pairs of a 32-bit code and its first place, by code.
+    """The anchors of ``text``: pairs of a 32-bit code and its first place, by code.
 
     An empty text has none. A text too short for a syncmer is one anchor.
     """
@@ -66,12 +69,13 @@ def fingerprint(text: str) -> bytes:
     code = (code >> np.uint64(32)).astype(np.uint32)
     if len(code) > 8 * ANCHORS:
         # Enough for the smallest distinct ones, unless many repeat.
-        least = np.partition(code, 4 * ANCHORS)[4 * ANCHORS]
+        least = max(np.partition(code, 4 * ANCHORS)[4 * ANCHORS], BOUND)
         few = code <= least
         if len(np.unique(code[few])) >= ANCHORS:
             place, code = place[few], code[few]
     code, first = np.unique(code, return_index=True)
-    return np.stack([code, place[first].astype(np.uint32)], 1)[:ANCHORS].tobytes()
+    kept = max(ANCHORS, int(np.searchsorted(code, BOUND)))
+    return np.stack([code, place[first].astype(np.uint32)], 1)[:kept].tobytes()
 
 
 def likeness(a: bytes, b: bytes) -> float:
@@ -81,12 +85,12 @@ def likeness(a: bytes, b: bytes) -> float:
     x, y = (np.frombuffer(v, np.uint32).reshape(-1, 2) for v in (a, b))
     if not len(x) or not len(y):
         return 0.0
-    # The smallest codes of both together are a fair sample of all anchors.
-    # Two short texts show all of their anchors.
-    whole = len(x) < ANCHORS and len(y) < ANCHORS
-    union = np.union1d(x[:, 0], y[:, 0])[: None if whole else ANCHORS]
+    # Up to here both show all of their anchors; a text with few shows every one.
+    end = min((int(v[-1, 0]) for v in (x, y) if len(v) >= ANCHORS), default=2**32)
+    union = np.union1d(x[:, 0], y[:, 0])
+    union = union[union <= end]
     common, i, j = np.intersect1d(x[:, 0], y[:, 0], assume_unique=True, return_indices=True)
-    known = common <= union[-1]
+    known = common <= end
     if not known.any():
         return 0.0
     shift = np.sort(x[i[known], 1].astype(np.int64) - y[j[known], 1])

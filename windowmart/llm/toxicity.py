@@ -207,9 +207,9 @@ def learn_toxicity(
     picked = labelled(docs.select("doc_id", "text", "lang"), labels, "toxic", most, folds, -1 if held_out is None else held_out)
     picked = picked.select("doc_id", "text", F.col("lang").cast("string"), F.col("y").cast("int"), "weight")
     name = docs.schema["doc_id"].dataType.simpleString()
-    rows = sorted(
-        map_batches(picked, transform, f"doc_id {name}, codes binary, lang string, y int, weight double").collect()
-    )
+    coded_rows = map_batches(picked, transform, f"doc_id {name}, codes binary, lang string, y int, weight double").collect()
+    # Rows that agree in id and codes may differ in a missing language.
+    rows = sorted(coded_rows, key=lambda r: (r["doc_id"], r["codes"], r["lang"] or ""))
     words = [np.frombuffer(r["codes"], np.uint32) for r in rows]
     y = np.array([r["y"] for r in rows], float)
     weight = np.array([r["weight"] for r in rows], float)
