@@ -3,22 +3,24 @@
 Three patterns find credentials outright. What they find also serves as
 labelled examples: for each kind a probabilistic automaton is inferred by
 merging the states of the examples' prefix tree that are statistically
-compatible (the ALERGIA method). A further automaton learns what long
-strings with digits look like elsewhere. Each such string in a text is then
-scored, and reported when a credential format explains it much better.
+compatible. Another one learns what ordinary words and ids look like. Every
+string of credential characters is then scored as a whole, and reported when
+a format explains it far better, also where no keyword stands before it.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowmart.llm.arrow import map_batches, texts
+from windowmart.llm.arrow import map_batches, stored, texts
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
@@ -26,9 +28,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-ALPHABET = 66
-LONG = 16
+# Every string of six or more credential characters is scored.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}")
+CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+CODE = np.zeros(128, np.int64)
+CODE[[ord(c) for c in CHARS]] = np.arange(len(CHARS))
+KIND = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in CHARS])
+LONGEST = 500
 
 Span = tuple[int, int, int]
 
@@ -44,19 +50,65 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-class Automaton:
-    """A probabilistic automaton inferred from example strings.
+@dataclass
+class Grammar:
+    """A probabilistic automaton over ``CHARS`` as tables, for many strings at once.
+
+    From state ``q`` a character ``c`` leads to ``to[q, c]`` and has the log2
+    probability ``step[q, c]``; ``stop[q]`` is that of ending there.
+    """
+
+    to: np.ndarray
+    step: np.ndarray
+    stop: np.ndarray
+    longest: int
+
+    def likelihood(self, strings: list[str]) -> np.ndarray:
+        """Log2 probability of each whole string; longer ones than the grammar has seen are impossible."""
+        size = np.array([len(x) for x in strings], np.int64)
+        order = np.argsort(-size, kind="stable")
+        order = order[size[order] <= self.longest]
+        size, total = size[order], np.full(len(strings), -np.inf)
+        code = CODE[np.frombuffer("".join(strings[k] for k in order).encode("ascii"), np.uint8)]
+        begin = np.cumsum(size) - size
+        state, value = np.zeros(len(order), np.int64), np.zeros(len(order))
+        for place in range(int(size.max(initial=0))):
+            on = int(np.searchsorted(-size, -place, "left"))
+            c = code[begin[:on] + place]
+            value[:on] += self.step[state[:on], c]
+            state[:on] = self.to[state[:on], c]
+        total[order] = value + self.stop[state]
+        return total
+
+
+def usual_grammar(examples: list[str]) -> Grammar:
+    """What other strings are like: each character by the one before, with one added to every count."""
+    n = len(CHARS)
+    count = np.full((n + 1, n + 1), 1.0)
+    for text in examples:
+        code = CODE[np.frombuffer(text.encode("ascii"), np.uint8)] + 1
+        np.add.at(count, (np.append(0, code), np.append(code - 1, n)), 1)
+    share = np.log2(count / count.sum(1, keepdims=True))
+    return Grammar(np.tile(np.arange(1, n + 1), (n + 1, 1)), share[:, :n], share[:, n], LONGEST)
+
+
+class PrefixTree:
+    """Counts of examples by prefix, with the statistically compatible states merged.
 
     State ``q`` was passed ``total[q]`` times and ended ``end[q]`` strings;
-    ``step[q]`` maps a character to the next state and its count.
+    ``step[q]`` maps a character to the next state and the count of that step.
+    Merging goes down the tree by depth, so that a state keeps its distance from
+    the start and the grammar knows how long a credential is.
     """
 
     def __init__(self, examples: list[str], doubt: float = 0.05):
         self.total, self.end, self.step = [0], [0], [{}]
+        self.spread = math.sqrt(0.5 * math.log(2 / doubt))
         for text in examples:
             self._add(text)
-        self.spread = math.sqrt(0.5 * math.log(2 / doubt))
-        self._merge_states()
+        level = [0]
+        while level:
+            level = self._merged_below(level)
 
     def _add(self, text: str) -> None:
         q = 0
@@ -82,8 +134,6 @@ class Automaton:
         while todo:
             a, b = todo.pop()
             n, m = self.total[a], self.total[b]
-            if a == b or not n or not m:
-                continue
             if self._differ(self.end[a], n, self.end[b], m):
                 return False
             for c in self.step[a].keys() | self.step[b].keys():
@@ -95,7 +145,7 @@ class Automaton:
         return True
 
     def _fold(self, a: int, b: int) -> None:
-        """Add the counts of tree state ``b`` and all below it to ``a``."""
+        """Add the counts of state ``b`` and all below it to ``a``."""
         todo = [(a, b)]
         while todo:
             a, b = todo.pop()
@@ -108,112 +158,161 @@ class Automaton:
                 else:
                     self.step[a][c] = [below, n]
 
-    def _merge_states(self) -> None:
-        """Visit states from the root; merge each into the first settled one that fits."""
-        settled, queue = [0], deque([(0, c) for c in sorted(self.step[0])])
-        while queue:
-            parent, c = queue.popleft()
-            q = self.step[parent][c][0]
-            if q in settled:
-                continue
-            for red in settled:
-                if self._compatible(red, q):
-                    self.step[parent][c][0] = red
-                    before = set(self.step[red])
-                    self._fold(red, q)
-                    queue.extend((red, d) for d in sorted(set(self.step[red]) - before))
+    def _merged_below(self, level: list[int]) -> list[int]:
+        """Merge the states one step below ``level``, the frequent first; return what is left of them."""
+        edges = sorted((-self.total[edge[0]], edge[0], q, c) for q in level for c, edge in self.step[q].items())
+        settled: list[int] = []
+        for _, q, parent, c in edges:
+            for known in settled:
+                if self._compatible(known, q):
+                    self._fold(known, q)
+                    self.step[parent][c][0] = known
                     break
             else:
                 settled.append(q)
-                queue.extend((q, d) for d in sorted(self.step[q]))
-            if not queue:
-                known = set(settled)
-                queue.extend((r, d) for r in settled for d in sorted(self.step[r]) if self.step[r][d][0] not in known)
-
-    def likelihood(self, text: str) -> float:
-        """Mean log2 probability of a character; unseen steps stay in their state."""
-        q, total = 0, 0.0
-        for c in text:
-            edge = self.step[q].get(c)
-            total += math.log2(((edge[1] if edge else 0) + 0.5) / (self.total[q] + 0.5 * ALPHABET))
-            q = edge[0] if edge else q
-        return total / max(len(text), 1)
-
-
-def _candidates(text: str) -> list[tuple[int, int]]:
-    """Long strings of credential characters with letters and digits."""
-    return [
-        m.span()
-        for m in CANDIDATE.finditer(text)
-        if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-    ]
-
-
-def learn_formats(docs: DataFrame, examples: int = 400, max_chars: int = 200) -> list[Automaton | None]:
-    """Infer an automaton for each of ``KINDS`` and, last, one for other long strings.
-
-    Each learns from at most ``examples`` distinct strings of up to
-    ``max_chars`` characters, the first in a random order that is the same in
-    every run. A kind with fewer than 20 examples gets none.
+        return settled
+
+    def grammar(self, doubt: float = 10.0) -> Grammar:
+        """Tables of the merged states.
+
+        A character that a state has not seen shares the weight ``doubt`` with
+        others of its kind (digits, small, capital letters, marks), as far as the
+        state has seen that kind, and goes on where most go.
+        """
+        number, states = {0: 0}, [0]
+        for q in states:
+            for below, _ in self.step[q].values():
+                if below not in number:
+                    number[below] = len(states)
+                    states.append(below)
+        kinds = np.eye(4)[KIND]
+        to = np.zeros((len(states), len(CHARS)), np.int64)
+        step, stop = np.zeros(to.shape), np.zeros(len(states))
+        depth = np.zeros(len(states), np.int64)
+        for k, q in enumerate(states):
+            count = np.zeros(len(CHARS))
+            # A state without steps only ends; what goes on there is next to impossible.
+            usual = max(self.step[q].values(), key=lambda e: e[1])[0] if self.step[q] else q
+            to[k] = number[usual]
+            for c, (below, n) in self.step[q].items():
+                code = CODE[ord(c)]
+                count[code], to[k, code] = n, number[below]
+                depth[number[below]] = depth[k] + 1
+            shares = (count @ kinds + 0.1) / (count.sum() + 0.4) / kinds.sum(0)
+            ends = (self.end[q] + 0.1) / (self.total[q] + 0.2)
+            step[k] = np.log2((count + doubt * shares[KIND]) / (count.sum() + doubt) * (1 - ends))
+            stop[k] = math.log2(ends)
+        return Grammar(to, step, stop, int(depth.max()))
+
+
+@dataclass
+class Formats:
+    """A grammar and its bar for each of ``KINDS`` (or none), and the grammar of other strings."""
+
+    known: list[tuple[Grammar, float] | None]
+    usual: Grammar
+
+    def kinds(self, strings: list[str]) -> np.ndarray:
+        """The kind whose grammar explains each string best, -1 where none passes its bar.
+
+        A string's margin is how many bits likelier a format makes it than
+        other strings are.
+        """
+        best, kind = np.zeros(len(strings)), np.full(len(strings), -1)
+        usual = self.usual.likelihood(strings) if strings else best
+        for k, one in enumerate(self.known):
+            if one:
+                above = one[0].likelihood(strings) - usual - one[1]
+                better = above > best
+                best[better], kind[better] = above[better], k
+        return kind
+
+
+def learn_format(examples: list[str], usual: Grammar, others: list[str]) -> tuple[Grammar, float] | None:
+    """Infer one format; every fifth example and the ``others`` set its bar, half way between the two.
+
+    At least 95 % of the examples held back pass, unless they look like other
+    strings: then the bar stays above those.
+    """
+    if len(examples) < 20:
+        return None
+    apart = examples[::5]
+    grammar = PrefixTree([x for k, x in enumerate(examples) if k % 5]).grammar()
+    inside = np.quantile(grammar.likelihood(apart) - usual.likelihood(apart), 0.05, method="lower")
+    # Credentials without a keyword hide among the others: the likeliest fiftieth does not count.
+    outside = np.quantile(grammar.likelihood(others) - usual.likelihood(others), 0.98, method="lower") if others else 0.0
+    outside = max(outside, 0.0)
+    return grammar, float(max((inside + outside) / 2, outside + 4))
+
+
+def learn_formats(docs: DataFrame, examples: int = 400, others: int = 10_000) -> Formats:
+    """Infer the format of each of ``KINDS`` from what the patterns find in ``docs`` (``text``).
+
+    Each learns from at most ``examples`` distinct strings, and ``others`` strings
+    of the same characters show what is usual. They are the first in a random
+    order that is the same in every run. A kind with fewer than 20 examples
+    gets no format; null and empty texts and repeated rows add nothing.
     """
 
     def transform(batch: pa.RecordBatch):
-        kinds, strings = [], []
+        found, usual = set(), set()
         for text in texts(batch.column(0)):
-            if not _worth_reading(text):
-                continue
-            found = pattern_spans(text)
-            for start, kind, end in found:
-                value = ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
-                kinds.append(kind)
-                strings.append(value[:max_chars])
-            for start, end in _candidates(text):
-                if not any(a < end and start < b for a, _, b in found):
-                    kinds.append(len(KINDS))
-                    strings.append(text[start:end][:max_chars])
-        yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(strings, pa.string())], ["kind", "value"])
-
-    found = map_batches(docs.select("text"), transform, "kind int, value string").distinct()
-    automata = []
+            usual.update(CANDIDATE.findall(text))
+            for start, kind, end in pattern_spans(text):
+                found.add((kind, ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]))
+        usual.difference_update([value for _, value in found])
+        marked = sorted((xxhash.xxh32_intdigest(v), v) for v in usual)[: others // 4]
+        rows = [(kind, v) for kind, v in found] + [(len(KINDS), v) for _, v in marked]
+        rows = [(kind, v) for kind, v in rows if len(v) <= LONGEST]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([k for k, _ in rows], pa.int32()), pa.array([v for _, v in rows], pa.string())], ["kind", "value"]
+        )
+
+    found = stored(map_batches(docs.select("text"), transform, "kind int, value string").distinct(), "strings")
     picked = None
     for kind in range(len(KINDS) + 1):
-        part = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples)
+        most = examples if kind < len(KINDS) else others
+        part = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most)
         picked = part if picked is None else picked.unionByName(part)
     rows = picked.collect()
-    for kind in range(len(KINDS) + 1):
-        values = sorted(r["value"] for r in rows if r["kind"] == kind)
-        automata.append(Automaton(values) if len(values) >= 20 else None)
-    return automata
-
-
-def _worth_reading(text: str) -> bool:
-    """Whether the text can hold a credential at all."""
-    return "=" in text or ":" in text or max(map(len, text.split()), default=0) >= LONG
-
-
-def all_spans(text: str, formats: list[Automaton | None], margin: float = 1.0) -> tuple[list[Span], list[Span]]:
-    """Spans found by the patterns, and all spans with those that a format explains.
-
-    A candidate outside the former is added when the best format gives its
-    characters ``margin`` bits more each than what other strings are like.
-    """
-    if not _worth_reading(text):
-        return [], []
-    base = pattern_spans(text)
-    added = []
-    *known, other = formats
-    for start, end in _candidates(text) if any(known) else []:
-        if any(a < end and start < b for a, _, b in base):
-            continue
-        value = text[start:end]
-        best, kind = max((a.likelihood(value), -k) for k, a in enumerate(known) if a)
-        usual = other.likelihood(value) if other else -math.log2(ALPHABET)
-        if best >= usual + margin:
-            added.append((start, -kind, end))
-    return base, sorted(base + added)
-
-
-def find_secrets(docs: DataFrame, formats: list[Automaton | None]) -> DataFrame:
+    strings = [sorted((r["value"] for r in rows if r["kind"] == k), key=xxhash.xxh32_intdigest) for k in range(len(KINDS) + 1)]
+    usual = usual_grammar([x for k, x in enumerate(strings[-1]) if k % 5])
+    return Formats([learn_format(own, usual, strings[-1][::5]) for own in strings[:-1]], usual)
+
+
+class Scanner:
+    """Finds credentials in texts; remembers which strings are none."""
+
+    def __init__(self, formats: Formats, limit: int = 1_000_000):
+        self.formats, self.limit = formats, limit
+        self.plain: set[str] = set()
+        self.secret: dict[str, int] = {}
+
+    def spans(self, rows: list[str]) -> list[tuple[list[Span], list[Span]]]:
+        """For each text, what the patterns find, and that with all strings that a format explains."""
+        strings = [CANDIDATE.findall(t) for t in rows] if any(self.formats.known) else [[]] * len(rows)
+        if len(self.plain) > self.limit:
+            self.plain.clear()
+        new = list(set().union(*strings) - self.plain - self.secret.keys())
+        for value, kind in zip(new, self.formats.kinds(new).tolist(), strict=True):
+            if kind < 0:
+                self.plain.add(value)
+            else:
+                self.secret[value] = kind
+        out = []
+        for text, own in zip(rows, strings, strict=True):
+            base = pattern_spans(text)
+            added = []
+            if not self.secret.keys().isdisjoint(own):
+                for m in CANDIDATE.finditer(text):
+                    kind = self.secret.get(m[0])
+                    if kind is not None and not any(a < m.end() and m.start() < b for a, _, b in base):
+                        added.append((m.start(), kind, m.end()))
+            out.append((base, sorted(base + added)))
+        return out
+
+
+def find_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
     """Spans of credentials in each text of ``docs`` (``doc_id, text``).
 
     Returns ``doc_id, spans`` for each input row: an array of ``kind, start, end,
@@ -224,10 +323,11 @@ def find_secrets(docs: DataFrame, formats: list[Automaton | None]) -> DataFrame:
         pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())])
     )
 
+    scanner = Scanner(formats)
+
     def transform(batch: pa.RecordBatch):
         rows = []
-        for text in texts(batch.column(1)):
-            base, every = all_spans(text, formats)
+        for base, every in scanner.spans(list(texts(batch.column(1)))):
             known = set(base)
             rows.append(
                 [{"kind": KINDS[s[1]], "start": s[0], "end": s[2], "by_pattern": s in known} for s in every]
@@ -252,7 +352,7 @@ def masked(text: str, spans: list[Span], mask: str) -> str:
     return "".join(out) + text[at:]
 
 
-def mask_secrets(docs: DataFrame, formats: list[Automaton | None], mask: str = "[secret]") -> DataFrame:
+def mask_secrets(docs: DataFrame, formats: Formats, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every credential in ``text`` replaced by ``mask``.
 
     All columns and rows stay; texts without credentials, and null ones, are
@@ -261,14 +361,13 @@ def mask_secrets(docs: DataFrame, formats: list[Automaton | None], mask: str = "
     """
     names = docs.columns
     at = names.index("text")
+    scanner = Scanner(formats)
 
     def transform(batch: pa.RecordBatch):
         old = batch.column(at)
         new = list(texts(old))
-        changed = {}
-        for k, text in enumerate(new):
-            if spans := all_spans(text, formats)[1]:
-                changed[k] = masked(text, spans, mask)
+        found = scanner.spans(new)
+        changed = {k: masked(text, spans, mask) for k, (text, (_, spans)) in enumerate(zip(new, found, strict=True)) if spans}
         if changed:
             rows = [changed.get(k, t) for k, t in enumerate(old.to_pylist())]
             columns = list(batch.columns)
@@ -285,7 +384,7 @@ def mask_secrets(docs: DataFrame, formats: list[Automaton | None], mask: str = "
     return map_batches(docs, transform, docs.schema)
 
 
-def secret_digests(docs: DataFrame, formats: list[Automaton | None]) -> DataFrame:
+def secret_digests(docs: DataFrame, formats: Formats) -> DataFrame:
     """Sum up ``find_secrets``: pattern finds by kind, a digest of them, and all spans as text.
 
     Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``. A span is
