@@ -149,7 +149,7 @@ def test_counts_above_32_bits(spark):
     rows = [(0, 0, shard, codes, counts) for shard in range(3)]
     requests = spark.createDataFrame(rows, "bucket bigint, kind int, shard bigint, codes binary, counts binary")
     for row in language_model._totals(requests).collect():
-        assert language_model.from_planes(row["totals"], "int64").tolist() == [3 * (2**32 - 1), 9]
+        assert language_model._counts(row["totals"]).tolist() == [3 * (2**32 - 1), 9]
 
 
 def test_small_difference_of_long_texts_shows():

@@ -41,6 +41,16 @@ def _codes(data: bytes) -> np.ndarray:
     return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
 
 
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in 32 bits each, or in 64 if one needs them; the first byte tells which."""
+    kind = np.dtype(np.uint32 if counts.max(initial=0) < 2**32 else np.int64)
+    return bytes([kind.itemsize]) + planes(counts.astype(kind))
+
+
+def _counts(data: bytes) -> np.ndarray:
+    return from_planes(data[1:], np.uint32 if data[0] == 4 else np.int64)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Shards of documents: the codes of their words, and each token's place among them.
 
@@ -149,7 +159,7 @@ def _totals(requests: DataFrame) -> DataFrame:
                 "shard": table["shard"],
                 "kind": table["kind"],
                 "bucket": table["bucket"],
-                "totals": pa.array([planes(v) for v in np.split(total[place], ends)], pa.binary()),
+                "totals": pa.array([_narrow(v) for v in np.split(total[place], ends)], pa.binary()),
                 "distinct": distinct,
             }
         )
@@ -187,14 +197,14 @@ def _counted(shards: DataFrame, answers: DataFrame, tokens: int, distinct: int)
         kinds, buckets = answers["kind"].to_pylist(), answers["bucket"].to_pylist()
         totals: tuple[list, list] = ([], [])
         for k in sorted(range(len(kinds)), key=buckets.__getitem__):
-            totals[kinds[k]].append(from_planes(answers["totals"][k].as_py(), np.int64))
+            totals[kinds[k]].append(_counts(answers["totals"][k].as_py()))
         own = np.concatenate(totals[UNIGRAM])[place]
         pair = np.concatenate(totals[BIGRAM])[np.unique(pairs, return_inverse=True)[1]]
         found, n = _deleted(pair[train], np.roll(own, 1)[train], own[train], tokens, distinct)
         return pa.Table.from_pylist(
             [
                 {k: row[k] for k in ("doc_ids", "held_out", "sizes")}
-                | {"own": planes(own), "pair": planes(pair)}
+                | {"own": _narrow(own), "pair": _narrow(pair)}
                 | {"contexts": found[0].tolist(), "steps": found[1].tolist(), "n": n.tolist()}
             ],
             pa.schema(
@@ -256,7 +266,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def score(batch: pa.RecordBatch):
         for row in batch.to_pylist():
-            own, pair = (from_planes(row[k], np.int64).astype(float) for k in ("own", "pair"))
+            own, pair = (_counts(row[k]).astype(float) for k in ("own", "pair"))
             # Each document follows the end of another one.
             context = np.roll(own, 1)
             size = np.array(row["sizes"], np.int64)
