@@ -15,6 +15,7 @@ travels to the executors is bounded; each further block is another pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowmart.llm.arrow import map_batches, raw_texts
+from windowmart.llm.arrow import map_batches, raw_texts, stored
 
 WINDOW = 10
 BLOCK_CHARS = 16_000_000
@@ -177,16 +178,21 @@ def _pass(docs: DataFrame, block: Block) -> DataFrame:
     )
 
 
-def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[Block]:
-    """Index the benchmark (``item_id, text``) in blocks of about ``block_chars`` characters."""
+def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> tuple[int, Iterator[Block]]:
+    """Index the benchmark (``item_id, text``) in blocks of about ``block_chars`` characters.
+
+    Returns their number and the blocks, each built when it is asked for, so
+    that the driver holds one at a time.
+    """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = total // block_chars + 1
     parts = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n)))
-    return [
-        make_block([(r[0], r[1].encode()) for r in parts.where(F.col("part") == k).select("item_id", "text").collect()])
-        for k in range(n)
-    ]
+
+    def block(k: int) -> Block:
+        return make_block([(r[0], r[1].encode()) for r in parts.where(F.col("part") == k).select("item_id", "text").collect()])
+
+    return n, map(block, range(n))
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -200,24 +206,20 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK
     have no words, repeated items are all named, an item without id matches
     but has no name to list, and a benchmark without words matches nothing.
     """
-    rows = docs.select("doc_id", "text")
-    blocks = benchmark_blocks(benchmark, block_chars)
-    found = _pass(rows, blocks[0])
-    if len(blocks) > 1:
-        # Later blocks look at the same rows again; equal rows have equal matches.
-        key = F.xxhash64("doc_id", "text")
-        keyed = docs.select("doc_id", "text", key.alias("row_key"))
-        passes = [_pass(keyed, b) for b in blocks]
-        rest = passes[1]
-        for p in passes[2:]:
-            rest = rest.unionByName(p)
-        more = rest.where(F.size("matches") > 0).groupBy("row_key").agg(
-            F.array_distinct(F.flatten(F.collect_list("matches"))).alias("more")
-        )
-        found = passes[0].join(more, "row_key", "left").select(
-            "doc_id", "n_words", F.concat("matches", F.coalesce("more", F.expr(f"cast(array() as {MATCHES})"))).alias("matches")
-        )
-    return found
+    n, blocks = benchmark_blocks(benchmark, block_chars)
+    if n == 1:
+        return _pass(docs.select("doc_id", "text"), next(blocks))
+    # Each block looks at the same rows again; equal rows have equal matches.
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    found, *others = [stored(_pass(keyed, block), "matches") for block in blocks]
+    rest = others[0]
+    for other in others[1:]:
+        rest = rest.unionByName(other)
+    more = rest.where(F.size("matches") > 0).groupBy("row_key").agg(
+        F.array_distinct(F.flatten(F.collect_list("matches"))).alias("more")
+    )
+    every = F.concat("matches", F.coalesce("more", F.expr(f"cast(array() as {MATCHES})")))
+    return found.join(more, "row_key", "left").select("doc_id", "n_words", every.alias("matches"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -253,7 +255,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOC
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold a passage of ``benchmark``; all columns stay."""
+    """``docs`` without the rows that hold a passage of ``benchmark``; all columns stay.
+
+    Null, empty and blank texts hold none and stay; repeated rows are judged
+    each, and a benchmark without words drops nothing.
+    """
     at = docs.columns.index("text")
 
     def without(docs: DataFrame, block: Block) -> DataFrame:
@@ -265,6 +271,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return map_batches(docs, transform, docs.schema)
 
-    for block in benchmark_blocks(benchmark):
+    n, blocks = benchmark_blocks(benchmark)
+    for block in blocks:
         docs = without(docs, block)
+        if n > 1:
+            docs = stored(docs, "documents")
     return docs

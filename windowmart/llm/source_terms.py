@@ -222,7 +222,7 @@ def compare_sources(shares: pa.Table, sources: pa.Table) -> pa.Table:
     order = np.argsort(row, kind="stable")
     row, column, p = row[order], column[order], p[order]
     total = np.zeros((len(names), len(names)), np.int64)
-    step = max(1, 2_000_000 // len(names))
+    step = max(1, 500_000 // len(names))
     for k in range(0, len(term.dictionary), step):
         some = slice(*np.searchsorted(row, [k, k + step]))
         grid = np.tile(never, (min(step, len(term.dictionary) - k), 1))
@@ -235,7 +235,7 @@ def compare_sources(shares: pa.Table, sources: pa.Table) -> pa.Table:
     return pa.table({"lang": lang, "source": names.take(pa.array(one)), "item": names.take(pa.array(other)), "value": total[one, other]})
 
 
-def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, slice_rows: int = 250_000) -> DataFrame:
+def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, slice_rows: int = 100_000) -> DataFrame:
     """How far each source of ``docs`` (``lang, source, text``) is from the others, and by which words.
 
     Words are runs of letters (A-Z in lower case) and non-ASCII characters.
