@@ -17,7 +17,11 @@ from windowmart.llm.jobs import SOURCE_WEIGHTS
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that score above the toxicity threshold of their language."""
+    """Drop documents that score above the toxicity threshold of their language.
+
+    A text without words, null or empty, has the score of none and stays
+    unless that is above the threshold. Repeated rows share their fate.
+    """
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     scored = toxicity.score_toxicity(docs, model)
     return scored.where(F.col("toxicity") < toxicity.threshold_of(model, F.col("lang"))).select(docs.columns)
@@ -29,17 +33,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; null and empty texts hold none."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace credentials in the texts by a mark."""
+    """Replace credentials in the texts by a mark; every row stays, null and empty texts as they are."""
     return credentials.mask_secrets(docs, credentials.learn_formats(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents in a mix of the sources by weight."""
+    """Place the documents in a mix of the sources by weight.
+
+    Null and empty texts have no words to take and leave the corpus here. A
+    null source is one of its own.
+    """
     return mixing.mixed_documents(docs, SOURCE_WEIGHTS)
 
 
