@@ -98,3 +98,13 @@ def test_repair_reads_no_raw_file_after_the_first_build(spark, odd, monkeypatch)
     monkeypatch.setattr(chains, "_events", counted)
     chains.late_data_repair(spark, odd)
     assert len(read) == 1
+
+
+def test_second_build_leaves_the_same_tables(spark, odd):
+    chain = device_chain_as_described(read_table(spark, odd, "raw_events"))
+    wh = Warehouse.fresh(spark, "again")
+    stored = []
+    for _ in range(2):
+        runner.build_all(chain, wh, D(2026, 1, 1), D(2026, 2, 1))
+        stored.append([_rows(wh.read(m.name)) for m in chain.models])
+    assert stored[0] == stored[1]

@@ -25,6 +25,7 @@ from windowmart.plans.chains import (
     revenue_chain,
     weekly_device_chain,
 )
+from windowmart.plans.graph import store
 from windowmart.sources.sinks import Warehouse
 from windowmart.sources.tables import read_table
 
@@ -59,11 +60,10 @@ FROM ({devices.DEVICE_DAILY_COUNT_SQL}) d WHERE activity_date < DATE '2026-04-01
 
 
 def device_activity_build_as_described(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the chain as described over the span, tier by tier; run it twice."""
+    """Build the chain as described over the span, tier by tier."""
     chain = device_chain_as_described(_events(spark, data_dir))
     wh = Warehouse.fresh(spark, "described")
     runner.build_all(chain, wh, *SPAN)
-    runner.build_all(chain, wh, *SPAN)
     return wh.read("device_smoothed_lookahead").select(*AVG_COLUMNS)
 
 
@@ -295,7 +295,8 @@ WHERE day >= DATE '2026-01-01' GROUP BY 1
 
 def repair_range_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days each tier of the described chain rebuilds after the corrections."""
-    touched = touched_days(_events(spark, data_dir), _fixes(spark, data_dir), BEGIN).select("day")
+    # Stored once: every tier starts from these days.
+    touched = store(touched_days(_events(spark, data_dir), _fixes(spark, data_dir), BEGIN).select("day"))
     chain = device_chain_as_described(_events(spark, data_dir))
     frames = []
     current = touched

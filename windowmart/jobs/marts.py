@@ -329,14 +329,15 @@ def window_bounded_join(
     """Customers left-joined to their orders inside the batch's widened window.
 
     Dimension rows are first reduced to one row per customer id with a
-    repeat count, the windowed orders are joined and summed per customer,
-    and the totals are repeated once per dimension row, so a customer with
-    many versions never multiplies its order rows through the join.
+    repeat count, and orders to one per customer and day. These are joined and
+    summed per customer, and the totals are repeated once per dimension row, so
+    neither many versions nor many orders of one customer meet in the join.
     """
     window = batch_window(start, end, Widen(lookback=lookback, lookahead=0))
     orders = _raw(spark, data_dir, "raw_orders").select(
         "customer_id", F.col("order_date").cast("timestamp_ntz").alias("order_time"), "amount"
     )
+    orders = orders.groupBy("customer_id", "order_time").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
     customers = (
         dim_customers(spark, data_dir)
         .groupBy("customer_id")
@@ -350,7 +351,7 @@ def window_bounded_join(
         window,
     )
     totals = joined.groupBy(F.col("l.customer_id").alias("customer_id"), F.col("l._rows").alias("_rows")).agg(
-        F.count(F.col("r.customer_id")).alias("window_orders"),
+        F.coalesce(F.sum("r.orders"), F.lit(0)).alias("window_orders"),
         F.sum(F.col("r.amount")).cast("decimal(18,2)").alias("window_amount"),
     )
     # One output row per dimension row: repeat each customer's totals as

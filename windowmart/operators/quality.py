@@ -45,10 +45,13 @@ def event_problems(raw: DataFrame, begin: dt.date) -> DataFrame:
         F.col("copies"),
         (F.col("variants") >= 2).alias("conflict"),
     )
-    # Rebuild one row per raw row from the tuple counts: the first copy
-    # carries the per-row reasons, the later copies add repeated_row.
-    expanded = replicate(flagged_tuples, "copies")
     ts_begin = F.lit(begin).cast("timestamp_ntz")
+    suspect = (F.col("copies") > 1) | F.col("conflict") | F.col("device_id").isNull()
+    suspect = suspect | F.col("event_at").isNull() | (F.col("event_at") < ts_begin)
+    # Rebuild one row per raw row from the tuple counts, of tuples with a
+    # problem only: the first copy carries the per-row reasons, the later
+    # copies add repeated_row.
+    expanded = replicate(flagged_tuples.where(suspect), "copies")
     return _reasons(
         expanded,
         "event_id",
