@@ -14,6 +14,7 @@ PAIRS = [
     (marts.fct_orders, marts.FCT_ORDERS_SQL),
     (marts.customer_order_marts_build, marts.CUSTOMER_ORDER_MARTS_BUILD_SQL),
     (marts.customer_order_marts_as_described, marts.CUSTOMER_ORDER_MARTS_AS_DESCRIBED_SQL),
+    (marts.customer_order_marts_refresh, marts.CUSTOMER_ORDER_MARTS_REFRESH_SQL),
     (marts.view_materialize, marts.VIEW_MATERIALIZE_SQL),
     (marts.table_materialize, marts.TABLE_MATERIALIZE_SQL),
     (marts.additive_change_rebuild, marts.ADDITIVE_CHANGE_REBUILD_SQL),

@@ -8,6 +8,7 @@ import pytest
 
 from windowmart.jobs import marts
 from windowmart.sources.sinks import Warehouse
+from windowmart.sources.tables import read_table
 
 CUSTOMERS = [
     (1, "Ann", "Old", "a@x", "2026-01-01"),
@@ -29,6 +30,16 @@ ORDERS = [
 ]
 
 
+def test_load_applied_twice_changes_nothing(spark, odd):
+    exports = [read_table(spark, odd, name) for name in ("raw_customers", "raw_orders")]
+    wh = Warehouse.fresh(spark, "loads")
+    old = [df.where("updated_at < '2026-03-01'") for df in exports]
+    new = [df.where("updated_at >= '2026-03-01'") for df in exports]
+    marts.refresh_newest_marts(wh, *old, 0)
+    once = sorted(map(str, marts.refresh_newest_marts(wh, *new, 1).collect()))
+    assert sorted(map(str, marts.refresh_newest_marts(wh, *new, 2).collect())) == once
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_one_row_per_key_whatever_the_row_order(spark, seed):
     rng = random.Random(seed)

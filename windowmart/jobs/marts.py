@@ -102,6 +102,11 @@ def customer_order_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_ORDER_MARTS_BUILD_SQL = FCT_ORDERS_SQL
 
 
+# Columns of the exports besides id and updated_at, in their order.
+CUSTOMER_VALUES = ["first_name", "last_name", "email"]
+ORDER_VALUES = ["customer_id", "order_date", "status", "amount"]
+
+
 def build_newest_marts(wh: Warehouse, raw_customers: str, raw_orders: str) -> DataFrame:
     """The marts with one row per customer and one per order; returns the stored fact rows.
 
@@ -109,8 +114,8 @@ def build_newest_marts(wh: Warehouse, raw_customers: str, raw_orders: str) -> Da
     views pick the newest version of each id, and the dimension and fact table
     are built from them and replaced in full.
     """
-    customers = marts.newest_version_sql(raw_customers, "id", ["first_name", "last_name", "email"], "updated_at")
-    orders = marts.newest_version_sql(raw_orders, "id", ["customer_id", "order_date", "status", "amount"], "updated_at")
+    customers = marts.newest_version_sql(raw_customers, "id", CUSTOMER_VALUES, "updated_at")
+    orders = marts.newest_version_sql(raw_orders, "id", ORDER_VALUES, "updated_at")
     wh.create_view("stg_customers", f"SELECT id AS customer_id, first_name, last_name, email FROM ({customers})")
     wh.create_view("stg_orders", f"SELECT id AS order_id, customer_id, order_date, status, amount FROM ({orders})")
     wh.replace_table("dim_customers", marts.customer_dimension(wh.read("stg_customers")))
@@ -139,6 +144,65 @@ FROM o LEFT JOIN c ON o.customer_id = c.id
 """
 
 
+def refresh_newest_marts(wh: Warehouse, customers: DataFrame, orders: DataFrame, load: int) -> DataFrame:
+    """Apply newly exported rows to the marts stored in ``wh``; the first load builds them.
+
+    Only the new rows are read from the exports: they meet the newest version
+    of each id that is stored so far, and the marts follow from these. Returns
+    the stored fact rows; ``last_load`` is the latest load that added an order or
+    changed one of its other columns. Applying a load again changes nothing.
+    """
+    for table, new, values in (("customer_versions", customers, CUSTOMER_VALUES), ("order_versions", orders, ORDER_VALUES)):
+        if wh.exists(table):
+            new = new.unionByName(wh.read(table))
+        wh.replace_table(table, marts.newest_versions(new, "id", values, "updated_at"))
+    wh.replace_table("dim_customers", marts.customer_dimension(marts.stage_customers(wh.read("customer_versions"))))
+    facts = marts.order_facts(marts.stage_orders(wh.read("order_versions")), wh.read("dim_customers"))
+    last_load = F.lit(load)
+    columns = facts.columns
+    if wh.exists("fct_orders"):
+        before = wh.read("fct_orders").select("order_id", F.struct(*columns).alias("before"), F.col("last_load").alias("known"))
+        facts = facts.join(before, "order_id", "left")
+        last_load = F.when(F.struct(*columns).eqNullSafe(F.col("before")), F.col("known")).otherwise(last_load)
+    wh.replace_table("fct_orders", facts.select(*columns, last_load.alias("last_load")))
+    return wh.read("fct_orders")
+
+
+# Exports up to the first date, then up to the second, then the rest.
+LOADS = (dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 16))
+
+
+def customer_order_marts_refresh(spark: SparkSession, data_dir: str, loads: tuple[dt.datetime, ...] = LOADS) -> DataFrame:
+    """Build the marts from the first load of the exports and refresh them with each later one."""
+    wh = Warehouse.fresh(spark, "refreshed")
+    bounds = [None, *loads, None]
+    for load, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        new = []
+        for name in ("raw_customers", "raw_orders"):
+            rows = _raw(spark, data_dir, name)
+            at = F.col("updated_at")
+            rows = rows if start is None else rows.where(at >= F.lit(start.isoformat()).cast("timestamp_ntz"))
+            new.append(rows if end is None else rows.where(at < F.lit(end.isoformat()).cast("timestamp_ntz")))
+        facts = refresh_newest_marts(wh, *new, load)
+    return facts
+
+
+def _exported_before(end: str) -> str:
+    """The marts as described over what was exported before ``end``."""
+    sql = CUSTOMER_ORDER_MARTS_AS_DESCRIBED_SQL
+    for name in ("raw_customers", "raw_orders"):
+        sql = sql.replace(f"FROM {name}", f"FROM (SELECT * FROM {name} WHERE updated_at < TIMESTAMP '{end}') {name}")
+    return sql
+
+
+CUSTOMER_ORDER_MARTS_REFRESH_SQL = f"""
+WITH f0 AS ({_exported_before("2026-03-01")}), f1 AS ({_exported_before("2026-03-16")}),
+f2 AS ({CUSTOMER_ORDER_MARTS_AS_DESCRIBED_SQL})
+SELECT f2.*, CASE WHEN f1 IS DISTINCT FROM f2 THEN 2 WHEN f0 IS DISTINCT FROM f1 THEN 1 ELSE 0 END AS last_load
+FROM f2 LEFT JOIN f1 ON f1.order_id = f2.order_id LEFT JOIN f0 ON f0.order_id = f2.order_id
+"""
+
+
 def view_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staged customers as the view ``stg_customers`` and read it by name.
 

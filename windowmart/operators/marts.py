@@ -30,6 +30,12 @@ def newest_version_sql(table: str, key: str, columns: list[str], version: str) -
     return f"SELECT {key}, {kept} FROM (SELECT {key}, max(struct({row})) AS newest FROM {table} GROUP BY {key})"
 
 
+def newest_versions(rows: DataFrame, key: str, columns: list[str], version: str) -> DataFrame:
+    """The rows that :func:`newest_version_sql` picks, with their ``version``."""
+    newest = rows.groupBy(key).agg(F.max(F.struct(version, *columns)).alias("newest"))
+    return newest.select(key, "newest.*")
+
+
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Rename ``id`` to ``order_id``; keep customer, date, status and amount."""
     return raw.select(
