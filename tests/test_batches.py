@@ -100,6 +100,32 @@ def test_repair_reads_no_raw_file_after_the_first_build(spark, odd, monkeypatch)
     assert len(read) == 1
 
 
+def test_resume_builds_failed_days_and_their_readers_only(spark, odd):
+    chain = device_chain_as_described(read_table(spark, odd, "raw_events"))
+    whole, wh = Warehouse.fresh(spark, "whole"), Warehouse.fresh(spark, "resumed")
+    span = (D(2026, 1, 1), D(2026, 1, 21))
+    runner.build_all(chain, whole, *span)
+
+    def lost_once(chain, wh, name, days):
+        if name == "events_daily" and D(2026, 1, 9) in days:
+            raise OSError("made-up loss of a worker")
+        return runner.build_days(chain, wh, name, days)
+
+    for model in chain.models:
+        runner.run_batches(chain, wh, model.name, day_span(*span), 1, lost_once)
+    failed = wh.read(runner.BATCH_LOG).where("status = 'error'").collect()
+    assert [(r["name"], r["day"]) for r in failed] == [("events_daily", D(2026, 1, 9))]
+    built = runner.resume(chain, wh, 2)
+    assert {name: (min(days), max(days), len(days)) for name, days in built.items()} == {
+        "events_daily": (D(2026, 1, 9), D(2026, 1, 9), 1),
+        "device_trailing_3d_count": (D(2026, 1, 9), D(2026, 1, 11), 3),
+        "device_smoothed_lookahead": (D(2026, 1, 8), D(2026, 1, 17), 10),
+    }
+    for model in chain.models:
+        assert _rows(wh.read(model.name)) == _rows(whole.read(model.name))
+    assert not any(runner.resume(chain, wh, 3).values())
+
+
 def test_second_build_leaves_the_same_tables(spark, odd):
     chain = device_chain_as_described(read_table(spark, odd, "raw_events"))
     wh = Warehouse.fresh(spark, "again")

@@ -16,7 +16,7 @@ Writes replace exactly the rebuilt days and drop those that became empty.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ from windowmart.sources.sinks import Warehouse, day_span
 
 BATCH = "_batch"
 RUN_LOG = "run_log"
+BATCH_LOG = "batch_log"
 MONDAY = dt.date(1970, 1, 5)
 
 
@@ -161,3 +162,58 @@ def repair_downstream(chain: Chain, wh: Warehouse, entry: str, touched: Iterable
 
 def read_log(wh: Warehouse) -> DataFrame:
     return wh.read(RUN_LOG)
+
+
+BuildDays = Callable[[Chain, Warehouse, str, list[dt.date]], object]
+
+
+def run_batches(
+    chain: Chain, wh: Warehouse, name: str, days: Iterable[dt.date], run: int, build: BuildDays = build_days
+) -> set[dt.date]:
+    """Build ``days`` of one model, carry on where single ones fail, and log every day's outcome.
+
+    All days are tried in one job. If it fails, its halves are tried alone, and
+    so on, until the failing days stand alone; a failed job stores nothing.
+    Returns the days built.
+    """
+    built: set[dt.date] = set()
+    failed: dict[dt.date, str] = {}
+    todo = [sorted(set(days))]
+    while todo:
+        part = todo.pop()
+        if not part:
+            continue
+        try:
+            build(chain, wh, name, part)
+        except Exception as error:  # Whatever ends one batch must not stop the others.
+            if len(part) == 1:
+                failed[part[0]] = f"{type(error).__name__}: {error}"[:500]
+            else:
+                half = len(part) // 2
+                todo += [part[half:], part[:half]]
+        else:
+            built.update(part)
+    rows = [(run, name, chain.layer(name), d, "error" if d in failed else "success", failed.get(d)) for d in sorted(built | failed.keys())]
+    if rows:
+        log = wh.spark.createDataFrame(rows, "run int, name string, layer int, day date, status string, message string")
+        log.write.mode("append").format("parquet").saveAsTable(wh.name(BATCH_LOG))
+    return built
+
+
+def resume(chain: Chain, wh: Warehouse, run: int, build: BuildDays = build_days) -> dict[str, set[dt.date]]:
+    """Build the days whose last batch failed, and every day that reads one built here a tier before.
+
+    The failed days come from the log that :func:`run_batches` writes; days that
+    were never tried stay so. Returns the days built for each model.
+    """
+    # One row for each model, day and run.
+    last = {(r["name"], r["day"]): r["status"] for r in wh.read(BATCH_LOG).orderBy("run").collect()}
+    built: dict[str, set[dt.date]] = {}
+    for model in chain.models:
+        tried = {day for name, day in last if name == model.name}
+        due = {day for day in tried if last[model.name, day] == "error"}
+        for upstream in model.inputs:
+            around = range(-model.ahead(upstream), model.back(upstream) + 1)
+            due |= tried & {day + dt.timedelta(days=k) for day in built.get(upstream, ()) for k in around}
+        built[model.name] = run_batches(chain, wh, model.name, due, run, build)
+    return built
