@@ -19,6 +19,7 @@ import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,9 +125,8 @@ def build_days(chain: Chain, wh: Warehouse, name: str, days: Iterable[dt.date])
 
 
 def _log(wh: Warehouse, entries: list[RunLogEntry]) -> None:
-    rows = [e.__dict__ for e in entries]
     df = wh.spark.createDataFrame(
-        rows,
+        pa.Table.from_pylist([e.__dict__ for e in entries]),
         "name string, layer int, event_time_start date, event_time_end date, batches int, rows_written bigint",
     ).withColumn("logged_at", F.current_timestamp())
     df.write.mode("append").format("parquet").saveAsTable(wh.name(RUN_LOG))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from windowmart.session import fresh_name, session_conf, work_root
 
@@ -124,10 +125,13 @@ class Warehouse:
 
     def ensure_day_table(self, table: str, df: DataFrame, day: str = DAY) -> None:
         """Create an empty day-partitioned table shaped like ``df`` if absent."""
-        if self.exists(table):
-            return
-        empty = self.spark.createDataFrame([], df.schema)
-        empty.write.format("parquet").partitionBy(day).saveAsTable(self.name(table))
+        if not self.exists(table):
+            self.create_table(table, df.schema, day)
+
+    def create_table(self, table: str, schema: StructType, *partition_by: str) -> None:
+        """Create an empty Parquet table, which takes no Spark job."""
+        by = ", ".join(f"`{c}`" for c in partition_by)
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({schema.toDDL()}) USING parquet PARTITIONED BY ({by})")
 
     def replace_days(
         self,

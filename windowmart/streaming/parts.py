@@ -21,6 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from windowmart.session import fresh_name, session_conf
 from windowmart.sources.sinks import DAY, Warehouse
@@ -39,12 +40,11 @@ def stored_name(table: str) -> str:
     return f"{table}_parts"
 
 
-def create_if_absent(wh: Warehouse, table: str, rows: DataFrame) -> None:
-    """Create the parts table, shaped like ``rows``, and the view on it that shows all parts."""
+def create_if_absent(wh: Warehouse, table: str, schema: StructType) -> None:
+    """Create the parts table and the view on it that shows all parts."""
     if wh.exists(table):
         return
-    empty = wh.spark.createDataFrame([], rows.schema)
-    empty.write.format("parquet").partitionBy(DAY, PART).saveAsTable(wh.name(stored_name(table)))
+    wh.create_table(stored_name(table), schema, DAY, PART)
     wh.create_view(table, f"SELECT * FROM {wh.name(stored_name(table))}")
 
 

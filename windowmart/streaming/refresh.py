@@ -25,6 +25,7 @@ stored tables are the state, and they survive any stop of the query.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, Observation
@@ -46,8 +47,8 @@ def entry_model(chain: Chain):
     raise ValueError("the chain has no model that reads a raw source")
 
 
-def land_batch(chain: Chain, wh: Warehouse, rows: DataFrame, stream_id: str, batch_id: int) -> list[dt.date]:
-    """Land one micro-batch in the entry table under the ids of its stream and itself; return its days.
+def entry_rows(chain: Chain, rows: DataFrame, part: str) -> DataFrame:
+    """What the entry table stores of the raw ``rows`` of one micro-batch.
 
     Rows dated before the entry model's ``begin`` or with no event time are
     not landed, as in a batch build.
@@ -58,10 +59,16 @@ def land_batch(chain: Chain, wh: Warehouse, rows: DataFrame, stream_id: str, bat
     landed = landed.where(F.col(DAY).isNotNull())
     if model.begin is not None:
         landed = landed.where(F.col(DAY) >= F.lit(model.begin))
-    out = landed.select(*model.columns, DAY, F.lit(parts.part_name(stream_id, batch_id)).alias(parts.PART))
-    parts.create_if_absent(wh, model.name, out)
+    return landed.select(*model.columns, DAY, F.lit(part).alias(parts.PART))
+
+
+def land_batch(chain: Chain, wh: Warehouse, rows: DataFrame, stream_id: str, batch_id: int) -> list[dt.date]:
+    """Land one micro-batch in the entry table under the ids of its stream and itself; return its days."""
+    table = entry_model(chain).name
+    out = entry_rows(chain, rows, parts.part_name(stream_id, batch_id))
+    parts.create_if_absent(wh, table, out.schema)
     observation = Observation(fresh_name("landed"))
-    parts.write(wh, model.name, out.hint("rebalance", DAY).observe(observation, F.collect_set(F.col(DAY)).alias("days")))
+    parts.write(wh, table, out.hint("rebalance", DAY).observe(observation, F.collect_set(F.col(DAY)).alias("days")))
     return sorted(observation.get.get("days") or ())
 
 
@@ -75,16 +82,15 @@ def refresh_batch(
     return runner.repair_downstream(chain, wh, entry_model(chain).name, touched)
 
 
-def start_refresh(
-    chain: Chain,
-    wh: Warehouse,
+def start_query(
     stream: DataFrame,
     checkpoint: str,
+    take: Callable[[DataFrame, str, int], object],
     *,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the query that keeps ``chain`` current from ``stream``.
+    """Start a query that hands each micro-batch to ``take`` with the ids of its stream and itself.
 
     ``checkpoint`` must be on storage shared by the cluster; restarting
     with the same folder resumes after the last committed micro-batch.
@@ -94,9 +100,7 @@ def start_refresh(
     writer = stream.writeStream.queryName(fresh_name("refresh")).option("checkpointLocation", checkpoint)
     # Known once the query has started; the first batch waits for it.
     stream_id: Future[str] = Future()
-    writer = writer.foreachBatch(
-        lambda rows, batch_id: refresh_batch(chain, wh, rows, stream_id.result(), batch_id)
-    )
+    writer = writer.foreachBatch(lambda rows, batch_id: take(rows, stream_id.result(), batch_id))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -106,6 +110,13 @@ def start_refresh(
     return query
 
 
+def start_refresh(chain: Chain, wh: Warehouse, stream: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
+    """Start the query that keeps ``chain`` current from ``stream``; ``trigger`` is as for :func:`start_query`."""
+    return start_query(
+        stream, checkpoint, lambda rows, stream_id, batch_id: refresh_batch(chain, wh, rows, stream_id, batch_id), **trigger
+    )
+
+
 def landed_rows(chain: Chain, wh: Warehouse) -> DataFrame:
     """The entry table's rows without the micro-batch id."""
     model = entry_model(chain)
