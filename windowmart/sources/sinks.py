@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from windowmart.session import fresh_name, session_conf, work_root
 
@@ -130,8 +130,10 @@ class Warehouse:
 
     def create_table(self, table: str, schema: StructType, *partition_by: str) -> None:
         """Create an empty Parquet table, which takes no Spark job."""
+        # Any column may be null in a later write.
+        columns = StructType([StructField(f.name, f.dataType) for f in schema]).toDDL()
         by = ", ".join(f"`{c}`" for c in partition_by)
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({schema.toDDL()}) USING parquet PARTITIONED BY ({by})")
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({by})")
 
     def replace_days(
         self,
