@@ -6,8 +6,12 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from windowmart.operators.corrections import corrected_events
+from windowmart.plans import runner
 from windowmart.plans.chains import device_chain_as_described
+from windowmart.session import session_conf
 from windowmart.sources.sinks import Warehouse
 from windowmart.sources.tables import EVENT_FIXES, RAW_EVENTS
 from windowmart.streaming import refresh
@@ -100,3 +104,29 @@ def test_both_streams_at_once(spark, tmp_path):
         query.awaitTermination()
         assert query.exception() is None
     _assert_right(wh, EVENTS[0] + EVENTS[1], FIXES[0] + FIXES[1])
+
+
+def test_a_batch_cut_short_is_done_again_and_a_finished_one_is_not(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "fixed")
+    refreshed = CorrectedRefresh(device_chain_as_described(_events(spark, [])), wh)
+    refreshed.take_events(_events(spark, EVENTS[0]), "events", 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(runner, "repair_downstream", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refreshed.take_fixes(_fixes(spark, FIXES[0]), "fixes", 0)
+    assert refreshed.take_fixes(_fixes(spark, FIXES[0]), "fixes", 0)
+    _assert_right(wh, EVENTS[0], FIXES[0])
+    assert refreshed.take_fixes(_fixes(spark, FIXES[0]), "fixes", 0) == []
+
+
+def test_events_without_a_fix_are_not_shuffled(spark):
+    day = F.timestamp_seconds(F.lit(1_767_268_800))
+    events = spark.range(0, 8_000, 1, 8).select(
+        F.col("id").alias("event_id"), day.alias("event_at"), F.lit("a").alias("device_id"), F.lit("view").alias("event_type")
+    )
+    fixes = _fixes(spark, [(k, 100 * k, "delete", None, None, 5) for k in range(80)])
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = corrected_events(events, fixes).select("event_id", F.spark_partition_id()).collect()
+    assert sorted(i for i, _ in rows) == [i for i in range(8_000) if i % 100]
+    moved = [i for i, part in rows if part != i // 1_000]
+    assert len(moved) < 80

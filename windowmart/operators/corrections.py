@@ -10,10 +10,35 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EVENT_COLUMNS = ["event_id", "event_at", "device_id", "event_type"]
+# Rows of the sketch of an id set, each with 64 bits: at most a few MB.
+SLOTS = 1 << 19
+
+
+def sift(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose event id is surely not in ``ids`` and those that may be.
+
+    The ids are broadcast as a sketch of bounded size, two bits for each id, so
+    no row is shuffled. Of few ids, hardly any other row passes for one of them;
+    the second part still needs an exact join.
+    """
+    sketch = ids.select(_slot(), _bits()).groupBy("_slot").agg(F.bit_or("_bits").alias("_set"))
+    marked = rows.withColumns({"_slot": _slot(), "_bits": _bits()}).join(F.broadcast(sketch), "_slot", "left")
+    maybe = F.coalesce(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits"), F.lit(False))
+    return marked.where(~maybe).select(*rows.columns), marked.where(maybe).select(*rows.columns)
+
+
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("event_id"), F.lit(SLOTS)).alias("_slot")
+
+
+def _bits() -> Column:
+    """Two of 64 bits, chosen by parts of the hash that the slot does not use."""
+    one, two = (f"shiftleft(1L, CAST(shiftrightunsigned(xxhash64(event_id), {k}) & 63 AS INT))" for k in (32, 48))
+    return F.expr(f"{one} | {two}").alias("_bits")
 
 
 def latest_fixes(fixes: DataFrame) -> DataFrame:
@@ -34,15 +59,16 @@ def latest_fixes(fixes: DataFrame) -> DataFrame:
 def corrected_events(raw: DataFrame, fixes: DataFrame) -> DataFrame:
     """Raw events with the latest fix of each id applied.
 
-    Unfixed ids keep their raw rows as given, repeats included. The raw
-    side is anti-joined on event id against the fixed ids; that side is
-    much smaller than the events, and adaptive execution either
-    broadcasts it or splits skewed raw partitions.
+    Unfixed ids keep their raw rows as given, repeats included. These rows
+    stay in the partitions they are read in; only rows that may have a fix
+    are shuffled, and come with the fixes' own rows by day.
     """
     latest = latest_fixes(fixes)
-    kept = raw.select(*EVENT_COLUMNS).join(latest.select("event_id"), "event_id", "left_anti")
+    unfixed, maybe = sift(raw.select(*EVENT_COLUMNS), fixes)
+    kept = maybe.join(latest.select("event_id"), "event_id", "left_anti")
     upserts = latest.where(F.col("op") == "upsert").select(*EVENT_COLUMNS)
-    return kept.unionByName(upserts)
+    decided = kept.unionByName(upserts).withColumn("_day", F.to_date("event_at")).hint("rebalance", "_day")
+    return unfixed.unionByName(decided.drop("_day"))
 
 
 def touched_days(raw: DataFrame, fixes: DataFrame, begin: dt.date | None) -> DataFrame:

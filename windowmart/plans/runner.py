@@ -90,11 +90,14 @@ def _read_input(chain: Chain, wh: Warehouse, model: Model, upstream: str, out_da
     return table.where(_day_filter(F.col(DAY), needed)).withColumn("_in_day", F.col(DAY))
 
 
-def build_days(chain: Chain, wh: Warehouse, name: str, days: Iterable[dt.date]) -> RunLogEntry:
+def build_days(
+    chain: Chain, wh: Warehouse, name: str, days: Iterable[dt.date], gathered: bool = False
+) -> RunLogEntry:
     """Rebuild exactly ``days`` of one model from its stored or raw inputs.
 
     Of a model with batches of several days, all days of each batch are
-    rebuilt that owns one of ``days``.
+    rebuilt that owns one of ``days``. ``gathered`` is as for
+    ``Warehouse.replace_days``.
     """
     model = chain.model(name)
     starts = sorted({_batch_start(model, d) for d in days if model.begin is None or d >= model.begin})
@@ -118,7 +121,7 @@ def build_days(chain: Chain, wh: Warehouse, name: str, days: Iterable[dt.date])
         own = F.col(DAY).between(F.col(BATCH), F.date_add(BATCH, model.batch_days - 1))
         out = out.where(own).drop(BATCH)
     out = out.where(_day_filter(F.col(DAY), days)).select(*model.columns, DAY)
-    result = wh.replace_days(name, out, days)
+    result = wh.replace_days(name, out, days, gathered=gathered)
     entry = RunLogEntry(name, layer, days[0], days[-1] + dt.timedelta(days=1), len(starts), result.rows)
     _log(wh, [entry])
     return entry

@@ -9,22 +9,24 @@ of them.
 
 A day of the entry table thus depends only on what has landed, not on the order
 in which it came. An event that arrives after its fix is decided by it, a fix
-that arrives after a later one changes nothing, and a micro-batch that Spark
-replays lands in its own parts again and leaves the same tables. Past input of
-the streams is never read again.
+that arrives after a later one changes nothing. A micro-batch that Spark replays
+after it was cut short lands in its own parts again and leaves the same tables;
+one whose days were all rebuilt is known by its number and changes nothing. Past
+input of the streams is never read again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windowmart.operators.corrections import corrected_events
+from windowmart.operators.corrections import corrected_events, sift
 from windowmart.plans import runner
 from windowmart.plans.chains import DAY, Chain
 from windowmart.session import fresh_name
@@ -71,14 +73,25 @@ class CorrectedRefresh:
 
     def take_events(self, rows: DataFrame, stream_id: str, batch_id: int) -> list[runner.RunLogEntry]:
         """Land one micro-batch of events and rebuild the days it touches."""
-        with self._turn:
-            return self._rebuild(refresh.land_batch(self._landing, self.wh, rows, stream_id, batch_id))
+        return self._take(EVENTS, stream_id, batch_id, lambda: refresh.land_batch(self._landing, self.wh, rows, stream_id, batch_id))
 
     def take_fixes(self, rows: DataFrame, stream_id: str, batch_id: int) -> list[runner.RunLogEntry]:
         """Land one micro-batch of fixes and rebuild the days it touches."""
-        with self._turn:
+
+        def land() -> list[dt.date]:
             ids = self._land_fixes(rows, stream_id, batch_id)
-            return self._rebuild(self._fixed_days(parts.part_name(stream_id, batch_id), *ids))
+            return self._fixed_days(parts.part_name(stream_id, batch_id), *ids)
+
+        return self._take(FIXES, stream_id, batch_id, land)
+
+    def _take(self, table: str, stream_id: str, batch_id: int, land: Callable[[], list[dt.date]]) -> list[runner.RunLogEntry]:
+        """Land a micro-batch and rebuild the days that ``land`` returns, unless that was done to the end before."""
+        with self._turn:
+            if parts.is_taken_up(self.wh, table, stream_id, batch_id):
+                return []
+            log = self._rebuild(land())
+            parts.note_taken_up(self.wh, table, stream_id, batch_id)
+            return log
 
     def _land_fixes(self, rows: DataFrame, stream_id: str, batch_id: int) -> tuple[int | None, int | None]:
         """Store the fixes; return the smallest and the largest event id among them."""
@@ -99,7 +112,8 @@ class CorrectedRefresh:
         near = F.col("event_id").between(least, most)
         events, fixes = self.wh.read(EVENTS).where(near), self.wh.read(FIXES).where(near)
         ids = fixes.where(F.col(parts.PART) == part).select("event_id").distinct()
-        places = events.select("event_id", F.col(DAY).alias("day")).unionByName(
+        _, maybe = sift(events.select("event_id", F.col(DAY).alias("day")), ids)
+        places = maybe.unionByName(
             fixes.where("op = 'upsert'").select("event_id", F.to_date("event_at").alias("day"))
         )
         days = places.join(ids, "event_id", "left_semi").where("day is not null").select("day").distinct()
@@ -113,5 +127,7 @@ class CorrectedRefresh:
             return []
         landed = self.wh.read(EVENTS).where(F.col(DAY).isin(touched))
         source = corrected_events(landed, self.wh.read(FIXES))
-        first = runner.build_days(self.chain.with_source("raw_events", source), self.wh, self.entry.name, touched)
+        corrected = self.chain.with_source("raw_events", source)
+        # The landed rows lie by day already.
+        first = runner.build_days(corrected, self.wh, self.entry.name, touched, gathered=True)
         return [first, *runner.repair_downstream(self.chain, self.wh, self.entry.name, touched)]

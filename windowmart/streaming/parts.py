@@ -29,6 +29,7 @@ from windowmart.sources.sinks import DAY, Warehouse
 PART = "stream_batch"
 MERGED = "merged"
 MERGED_TO = "merged_to."
+TAKEN_UP = "taken_up."
 
 
 def part_name(stream_id: str, batch_id: int) -> str:
@@ -53,12 +54,24 @@ def write(wh: Warehouse, table: str, rows: DataFrame) -> None:
     stored = wh.name(stored_name(table))
     # A micro-batch belongs to the stream's own session, so the overwrite mode
     # must be set there, not on the session that started the query.
-    with session_conf(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic", "spark.sql.parquet.compression.codec": "zstd"}
+    with session_conf(rows.sparkSession, settings):
         rows.write.insertInto(stored, overwrite=True)
     # The starting session caches the table's file listing.
     wh.spark.catalog.refreshTable(stored)
 
 
+def is_taken_up(wh: Warehouse, table: str, stream_id: str, batch_id: int) -> bool:
+    """Whether the micro-batch is the last of its stream that was noted by :func:`note_taken_up`."""
+    rows = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.name(stored_name(table))}").collect()
+    return (f"{TAKEN_UP}{stream_id}", str(batch_id)) in {(r["key"], r["value"]) for r in rows}
+
+
+def note_taken_up(wh: Warehouse, table: str, stream_id: str, batch_id: int) -> None:
+    """Note with the parts table that all that follows from the micro-batch is stored."""
+    wh.spark.sql(f"ALTER TABLE {wh.name(stored_name(table))} SET TBLPROPERTIES ('{TAKEN_UP}{stream_id}' = '{batch_id}')")
+
+
 def finished_batches(query: StreamingQuery) -> dict[str, int]:
     """The last micro-batch with rows that ``query`` has completed, by the stream's id."""
     done = [p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0]
